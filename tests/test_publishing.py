@@ -1,0 +1,19 @@
+import pytest
+
+from sensor_warehouse.plans import publishing as pub
+from tests.compare import assert_same
+
+CASES = [
+    (pub.latest_snapshot, pub.LATEST_SNAPSHOT_SQL),
+    (pub.hourly_average, pub.HOURLY_AVERAGE_SQL),
+    (pub.current_year_filter, pub.CURRENT_YEAR_FILTER_SQL),
+    (pub.hour_bucket, pub.HOUR_BUCKET_SQL),
+    (pub.local_hour_average, pub.LOCAL_HOUR_AVERAGE_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
+@pytest.mark.parametrize("scale", ["sf001", "odd"])
+def test_matches_sql(spark, request, scale, job, sql):
+    folder = request.getfixturevalue(scale)
+    assert_same(job(spark, folder), sql, folder)
