@@ -20,7 +20,7 @@ def _part(path: Column, idx: int) -> Column:
 def path_ingest_date(path: Column | str) -> Column:
     p = F.col(path) if isinstance(path, str) else path
     text = F.concat_ws("-", _part(p, 1), _part(p, 2), _part(p, 3))
-    return F.try_to_date(text, F.lit("yyyy-MM-dd"))
+    return F.try_to_date(text, "yyyy-MM-dd")
 
 
 def path_station(path: Column | str) -> Column:

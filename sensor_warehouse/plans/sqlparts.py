@@ -49,3 +49,26 @@ def path_station(col: str) -> str:
 
 def path_parameter(col: str) -> str:
     return f"nullif(regexp_extract({col}, '{PATH_RE}', 5), '')"
+
+# Distinct catalog pairs, text as typed.
+CATALOG_PAIRS = ("SELECT DISTINCT locationId, parameter FROM "
+                 "(SELECT locationId, unnest(parameters) AS parameter FROM stations)")
+VALID_PAIRS = f"SELECT * FROM ({CATALOG_PAIRS}) WHERE parameter IN {KNOWN_PARAMETERS_SQL}"
+
+
+def days(start: str, end: str, name: str = "ingest_date") -> str:
+    """SQL relation of every date from ``start`` to ``end`` inclusive."""
+    return (f"SELECT CAST(d AS DATE) AS {name} FROM "
+            f"range(DATE '{start}', DATE '{end}' + INTERVAL 1 DAY, INTERVAL 1 DAY) t(d)")
+
+
+# Replies with success flag and record count; the final reply of a page is rank 1.
+CLASSIFIED_REPLIES = """
+SELECT *,
+       coalesce(status = 200 AND CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT'
+                AND json_type(body, '$.results') = 'ARRAY' END, false) AS ok,
+       row_number() OVER (PARTITION BY locationId, parameter, ingest_date, page
+                          ORDER BY attempt DESC, fetched_at DESC, response_id DESC) AS final_rank
+FROM responses
+"""
+N_RESULTS = "CASE WHEN ok THEN json_array_length(CASE WHEN ok THEN body END, '$.results') ELSE 0 END"

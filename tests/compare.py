@@ -54,7 +54,7 @@ def duckdb_rows(sql: str, folder: str, columns=None, places=6):
 
 def spark_rows(df, places=6):
     cols = df.columns
-    return rows_of_records([r.asDict() for r in df.collect()], cols, places), cols
+    return rows_of_records([r.asDict(recursive=True) for r in df.collect()], cols, places), cols
 
 
 def assert_same(df, sql: str, folder: str, places: int = 6):
