@@ -57,12 +57,39 @@ def spark_rows(df, places=6):
     return rows_of_records([r.asDict(recursive=True) for r in df.collect()], cols, places), cols
 
 
-def assert_same(df, sql: str, folder: str, places: int = 6):
+def _split(row):
+    exact = tuple(None if isinstance(v, float) else v for v in row)
+    floats = tuple(v for v in row if isinstance(v, float))
+    return exact, floats
+
+
+def _grouped(counter):
+    groups: dict = {}
+    for row, n in counter.items():
+        exact, floats = _split(row)
+        groups.setdefault(exact, []).extend([floats] * n)
+    return {k: sorted(v) for k, v in groups.items()}
+
+
+def _close(a, b, rel=1e-9):
+    return len(a) == len(b) and all(math.isclose(x, y, rel_tol=rel, abs_tol=rel) for x, y in zip(a, b))
+
+
+def assert_same_rows(got, want, rel=1e-9):
+    """Multiset equality; non-float fields exact, floats within a relative tolerance."""
+    g, w = _grouped(got), _grouped(want)
+    missing = [k for k in w if k not in g or len(g[k]) != len(w[k])]
+    extra = [k for k in g if k not in w]
+    bad = [k for k in w if k in g and len(g[k]) == len(w[k])
+           and not all(_close(a, b, rel) for a, b in zip(g[k], w[k]))]
+    assert not missing and not extra and not bad, (
+        f"{len(missing)} keys missing or miscounted, {len(extra)} extra, {len(bad)} differing; "
+        f"missing {[(k, w[k][:2]) for k in missing[:3]]}, extra {[(k, g[k][:2]) for k in extra[:3]]}, "
+        f"differing {[(k, g[k][:2], w[k][:2]) for k in bad[:3]]}")
+
+
+def assert_same(df, sql: str, folder: str, places: int = 12):
     got, cols = spark_rows(df, places)
     want, names = duckdb_rows(sql, folder, None, places)
     assert [c.lower() for c in cols] == [c.lower() for c in names], (cols, names)
-    missing = want - got
-    extra = got - want
-    assert not missing and not extra, (
-        f"{sum(missing.values())} rows missing, {sum(extra.values())} extra; "
-        f"missing sample {list(missing.items())[:3]}, extra sample {list(extra.items())[:3]}")
+    assert_same_rows(got, want)
