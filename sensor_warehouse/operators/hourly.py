@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensor_warehouse.functions.rounding import round_mean
-from sensor_warehouse.functions.timeparse import in_year, utc_hour
+from sensor_warehouse.functions.timeparse import in_year, utc_hour, year_bounds
 from sensor_warehouse.operators.facts import parse_stored, valid
 from sensor_warehouse.schemas import FACT_COLUMNS
 
@@ -23,8 +23,17 @@ HOUR_KEY = ("locationId", "utc_timestamp", "parameter")
 
 
 def current_year(facts: DataFrame, as_of: str | dt.date, column: str = "utc") -> DataFrame:
-    """Rows whose instant lies in the UTC calendar year of ``as_of``."""
-    return facts.where(in_year(column, as_of))
+    """Rows whose instant lies in the UTC calendar year of ``as_of``.
+
+    On the stored fact table the same range is also applied to the
+    ``utc_date`` partition column, so only that year's partitions are listed
+    and read.
+    """
+    out = facts.where(in_year(column, as_of))
+    if "utc_date" in facts.columns:
+        lo, hi = year_bounds(as_of)
+        out = out.where((F.col("utc_date") >= F.lit(lo.date())) & (F.col("utc_date") < F.lit(hi.date())))
+    return out
 
 
 def _hour_groups(facts: DataFrame, hour: Column, hour_name: str) -> DataFrame:
