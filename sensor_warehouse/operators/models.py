@@ -63,12 +63,21 @@ def station_clusters(facts: DataFrame, k: int = 4, seed: int = 7, parameter: str
 
 
 def forecast_features(facts: DataFrame) -> DataFrame:
-    """Per station and hour: pm25 target, its lags (1, 2, 3, 24 h) and last hour's weather."""
+    """Per station and hour: pm25 target, its lags (1, 2, 3, 24 h) and last hour's weather.
+
+    Each station also gets a row for the hour after its last hour (``future``),
+    whose lags come from the same windows, so forecasts use the features the
+    model was trained on.  Lags are exact hour offsets (range frames over
+    epoch seconds), so a missing hour yields a null lag, never a stale one.
+    """
     params = (POLLUTANT, *WEATHER)
     h = hourly.hourly_means(_plausible(facts.where(F.col("parameter").isin(*params))), rounded=False)
-    wide = h.groupBy("locationId", "utc_timestamp").pivot("parameter", list(params)).agg(F.first("mean"))
-    wide = wide.withColumn("_t", F.unix_seconds("utc_timestamp"))
-    out = wide
+    wide = (h.groupBy("locationId", "utc_timestamp").pivot("parameter", list(params)).agg(F.first("mean"))
+            .withColumn("future", F.lit(False)))
+    future = wide.groupBy("locationId").agg((F.max("utc_timestamp") + F.expr("INTERVAL 1 HOUR")).alias("utc_timestamp"))
+    future = future.select("locationId", "utc_timestamp", *[F.lit(None).cast("double").alias(p) for p in params],
+                           F.lit(True).alias("future"))
+    out = wide.unionByName(future).withColumn("_t", F.unix_seconds("utc_timestamp"))
 
     def at_offset(col: str, hours: int):
         w = Window.partitionBy("locationId").orderBy("_t").rangeBetween(-hours * 3600, -hours * 3600)
@@ -87,44 +96,29 @@ FEATURES = ("pm25_lag1", "pm25_lag2", "pm25_lag3", "pm25_lag24", "temperature_la
 def pm25_forecast(facts: DataFrame, holdout_fraction: float = 0.2, reg: float = 0.01) -> DataFrame:
     """Fit a linear next-hour pm25 model on earlier hours, score later hours and the next hour.
 
-    Rows: every station hour whose features exist, split by time into
-    ``train`` and ``holdout`` (the last ``holdout_fraction`` of the span),
-    plus one ``forecast`` row per station for the hour after its last hour.
-    Missing weather features are imputed with training means.
+    Rows: every station hour with a pm25 target and last hour's pm25, split by
+    time into ``train`` and ``holdout`` (the last ``holdout_fraction`` of the
+    span), plus one ``forecast`` row per station for the hour after its last
+    hour.  Missing features are imputed with training means.  The feature
+    table is checkpointed once; fitting uses the normal equations, one pass.
     """
-    feats = forecast_features(facts)
-    last = feats.groupBy("locationId").agg(F.max("utc_timestamp").alias("_last"))
-    future = last.select("locationId", (F.col("_last") + F.expr("INTERVAL 1 HOUR")).alias("utc_timestamp"))
-    base = feats
-    nxt = future.join(
-        base.select("locationId", (F.col("utc_timestamp") + F.expr("INTERVAL 1 HOUR")).alias("utc_timestamp"),
-                    F.col("target").alias("pm25_lag1"), F.col("temperature").alias("temperature_lag1"),
-                    F.col("humidity").alias("humidity_lag1")), ["locationId", "utc_timestamp"], "left")
-    for lag in (2, 3, 24):
-        shifted = base.select("locationId", (F.col("utc_timestamp") + F.expr(f"INTERVAL {lag} HOURS")).alias("utc_timestamp"),
-                              F.col("target").alias(f"pm25_lag{lag}"))
-        nxt = nxt.join(shifted, ["locationId", "utc_timestamp"], "left")
-    nxt = nxt.withColumn("target", F.lit(None).cast("double")).withColumn("split", F.lit("forecast"))
-    rows = feats.where(F.col("target").isNotNull() & F.col("pm25_lag1").isNotNull())
-    bounds = rows.agg(F.min("_t").alias("lo"), F.max("_t").alias("hi")).first()
-    if bounds is None or bounds["lo"] is None:
-        cutoff = 0
-    else:
-        cutoff = bounds["hi"] - (bounds["hi"] - bounds["lo"]) * holdout_fraction
-    rows = rows.withColumn("split", F.when(F.col("_t") <= F.lit(cutoff), F.lit("train")).otherwise(F.lit("holdout")))
-    scoring = rows.select("locationId", "utc_timestamp", "target", "split", *FEATURES).unionByName(
-        nxt.where(F.col("pm25_lag1").isNotNull()).select("locationId", "utc_timestamp", "target", "split", *FEATURES))
+    feats = forecast_features(facts).where(F.col("pm25_lag1").isNotNull()).checkpoint(eager=True)
+    known = feats.where(~F.col("future") & F.col("target").isNotNull())
+    bounds = known.agg(F.min("_t").alias("lo"), F.max("_t").alias("hi")).first()
+    cutoff = 0 if bounds is None or bounds["lo"] is None else bounds["hi"] - (bounds["hi"] - bounds["lo"]) * holdout_fraction
+    split = (F.when(F.col("future"), F.lit("forecast"))
+              .when(F.col("_t") <= F.lit(cutoff), F.lit("train")).otherwise(F.lit("holdout")))
+    scoring = feats.where(F.col("future") | F.col("target").isNotNull()).withColumn("split", split)
     train = scoring.where(F.col("split") == "train")
     means = train.agg(*[F.avg(c).alias(c) for c in FEATURES]).first()
     fill = {c: float(means[c]) if means is not None and means[c] is not None else 0.0 for c in FEATURES}
-    scoring = scoring.fillna(fill, subset=list(FEATURES))
-    assembled = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(scoring)
+    assembled = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(
+        scoring.fillna(fill, subset=list(FEATURES)))
     train_rows = assembled.where(F.col("split") == "train")
     if train_rows.limit(1).count() == 0:
         return assembled.select("locationId", "utc_timestamp", F.lit(None).cast("double").alias("predicted_pm25"),
                                 F.col("target").alias("actual_pm25"), "split")
     model = LinearRegression(featuresCol="features", labelCol="target", regParam=reg,
-                             elasticNetParam=0.0).fit(train_rows)
-    scored = model.transform(assembled)
-    return scored.select("locationId", "utc_timestamp", F.col("prediction").alias("predicted_pm25"),
-                         F.col("target").alias("actual_pm25"), "split")
+                             elasticNetParam=0.0, solver="normal").fit(train_rows)
+    return model.transform(assembled).select("locationId", "utc_timestamp", F.col("prediction").alias("predicted_pm25"),
+                                             F.col("target").alias("actual_pm25"), "split")
