@@ -1,19 +1,48 @@
 """Size-checked broadcasts.
 
-A side is broadcast only after counting it: small lookup tables (catalog
-pairs, dimensions) stay in every task's memory, and when one grows past the
-bound the join falls back to a shuffle join instead of failing executors.
+A side is broadcast only after it has been materialised and measured: small
+lookup tables (catalog pairs, dimensions, per-series statistics) then sit in
+every task's memory, and a side that grows past the bound is joined with a
+shuffle join instead of exhausting executor memory.  Materialising through
+``checkpoint`` computes the side once for both the check and the join, and
+keeps its lineage short.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 DEFAULT_MAX_BROADCAST_ROWS = 2_000_000
+DEFAULT_MAX_BROADCAST_BYTES = 64 << 20
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
-    """``broadcast(df)`` when it holds at most ``max_rows`` rows, else ``df`` unchanged."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+def _width(dtype: T.DataType) -> int:
+    if isinstance(dtype, T.StructType):
+        return sum(_width(f.dataType) for f in dtype.fields)
+    if isinstance(dtype, T.ArrayType):
+        return 16 + 4 * _width(dtype.elementType)
+    if isinstance(dtype, T.MapType):
+        return 16 + 4 * (_width(dtype.keyType) + _width(dtype.valueType))
+    if isinstance(dtype, (T.StringType, T.BinaryType)):
+        return 48
+    if isinstance(dtype, (T.BooleanType, T.ByteType)):
+        return 1
+    if isinstance(dtype, (T.IntegerType, T.DateType, T.FloatType, T.ShortType)):
+        return 4
+    return 8
+
+
+def estimated_row_bytes(schema: T.StructType) -> int:
+    """Rough in-memory width of a row; text counts 48 bytes, arrays four elements."""
+    return 16 + _width(schema)
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
+                       max_bytes: int = DEFAULT_MAX_BROADCAST_BYTES) -> DataFrame:
+    """``broadcast`` the materialised ``df`` when it is provably small, else return it for a shuffle join."""
+    fixed = df.checkpoint(eager=True)
+    limit = min(max_rows, max(1, max_bytes // estimated_row_bytes(df.schema)))
+    n = fixed.limit(limit + 1).count()
+    return F.broadcast(fixed) if n <= limit else fixed
