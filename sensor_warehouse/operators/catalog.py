@@ -58,10 +58,21 @@ def with_path_parts(measurements: DataFrame) -> DataFrame:
             .withColumn("req_parameter", path_parameter("file_path")))
 
 
-def restrict_to_catalog(measurements: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Staged records whose *path* names a catalogued pair (record fields ignored)."""
-    lookup = broadcast_if_small(pairs.select(
+def catalog_lookup(pairs: DataFrame) -> DataFrame:
+    """Catalog pairs prepared for path matching: distinct, materialised, broadcast when small."""
+    return broadcast_if_small(pairs.select(
         F.col("locationId").alias("_pair_station"), F.col("parameter").alias("_pair_parameter")).distinct())
+
+
+def restrict_to_catalog(measurements: DataFrame, pairs: DataFrame | None = None,
+                        lookup: DataFrame | None = None) -> DataFrame:
+    """Staged records whose *path* names a catalogued pair (record fields ignored).
+
+    Pass ``lookup`` (from :func:`catalog_lookup`) to reuse one prepared
+    catalog across many batches.
+    """
+    if lookup is None:
+        lookup = catalog_lookup(pairs)
     cond = ((path_station(F.col("file_path")) == F.col("_pair_station"))
             & (path_parameter(F.col("file_path")) == F.col("_pair_parameter")))
     return measurements.join(lookup, cond, "left_semi")

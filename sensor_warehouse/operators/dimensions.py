@@ -21,13 +21,18 @@ CITY_ATTRIBUTES = ("location", "country", "latitude", "longitude", "entity", "se
 CITY_COLUMNS = ("locationId", "city", "location", "country", "latitude", "longitude", "entity", "sensorType")
 
 
-def city_candidates(measurements: DataFrame) -> DataFrame:
-    """Per record: ``locationId`` and a ranking struct (instant, attributes...)."""
-    m = measurements.where(F.col("locationId").isNotNull())
-    return m.select("locationId", F.struct(
+def _ranking_struct() -> F.Column:
+    """(instant, attributes...) of a record; ``max`` over it picks the newest record."""
+    return F.struct(
         parse_instant(F.col("date.utc")).alias("instant"),
         "location", "country", F.col("coordinates.latitude").alias("latitude"),
-        F.col("coordinates.longitude").alias("longitude"), "entity", "sensorType", "city").alias("best"))
+        F.col("coordinates.longitude").alias("longitude"), "entity", "sensorType", "city")
+
+
+def city_candidates(measurements: DataFrame) -> DataFrame:
+    """Per record: ``locationId`` and its ranking struct."""
+    m = measurements.where(F.col("locationId").isNotNull())
+    return m.select("locationId", _ranking_struct().alias("best"))
 
 
 def best_per_station(candidates: DataFrame) -> DataFrame:
@@ -72,13 +77,20 @@ def city_trend(snapshot: DataFrame, city: DataFrame, grain: str = "day") -> Data
     return out.select("city", "parameter", "day", round_mean(F.col("_mean")).alias("avg_value"), "n_stations")
 
 
-def merge_city(current: DataFrame, day_records: DataFrame) -> DataFrame:
-    """Upsert one day's records into a dimension of ranking structs (``locationId, best``).
+def daily_candidates(measurements: DataFrame) -> DataFrame:
+    """Best ranking struct per station and ingest day (``locationId, ingest_date, best``)."""
+    m = measurements.where(F.col("locationId").isNotNull())
+    ranked = m.select("locationId", "ingest_date", _ranking_struct().alias("best"))
+    return ranked.groupBy("locationId", "ingest_date").agg(F.max("best").alias("best"))
+
+
+def merge_city(current: DataFrame, day_best: DataFrame) -> DataFrame:
+    """Upsert one day's per-station candidates (``locationId, best``) into the dimension.
 
     A station is inserted when first seen and replaced only when the day holds
     a record ranking higher; merging the same day again changes nothing.
     """
-    incoming = best_per_station(city_candidates(day_records)).withColumnRenamed("best", "_new")
+    incoming = day_best.withColumnRenamed("best", "_new")
     merged = current.join(incoming, "locationId", "full_outer")
     best = F.when(F.col("best").isNull(), F.col("_new")).when(F.col("_new").isNull(), F.col("best")) \
         .otherwise(F.greatest("best", "_new"))

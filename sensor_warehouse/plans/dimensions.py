@@ -89,21 +89,25 @@ def dim_city_merge(spark: SparkSession, tables: str, initial_end: str | dt.date
                    folder: str | None = None) -> DataFrame:
     """Build the station dimension from early ingest days, then merge each later day in order.
 
-    Every merge writes a new version of the dimension, so a failed merge
-    leaves the previous version intact and the next run resumes from it.
+    One aggregation pass ranks every station's records per ingest day; each
+    merge then upserts only that day's candidates.  Every merge writes a new
+    version of the dimension, so a failed merge leaves the previous version
+    intact and the next run resumes from it.
     """
     ensure_utc(spark)
     root = folder or scratch_folder(spark, "dim-city")
-    m = dm.with_ingest_date(read_table(spark, tables, "measurements").where(F.col("locationId").isNotNull()))
+    m = dm.with_ingest_date(read_table(spark, tables, "measurements"))
     cutoff = as_date(initial_end)
+    daily = dm.daily_candidates(m).checkpoint(eager=True)
     current_path = f"{root}/initial"
-    dm.best_per_station(dm.city_candidates(m.where(F.col("ingest_date") <= F.lit(cutoff)))).write.parquet(current_path)
+    initial = daily.where(F.col("ingest_date") <= F.lit(cutoff)).groupBy("locationId").agg(F.max("best").alias("best"))
+    initial.write.parquet(current_path)
     later_days = [r["ingest_date"] for r in
-                  m.where(F.col("ingest_date") > F.lit(cutoff)).select("ingest_date").distinct()
+                  daily.where(F.col("ingest_date") > F.lit(cutoff)).select("ingest_date").distinct()
                   .orderBy("ingest_date").collect()]
     for day in later_days:
         current = spark.read.parquet(current_path)
-        merged = dm.merge_city(current, m.where(F.col("ingest_date") == F.lit(day)))
+        merged = dm.merge_city(current, daily.where(F.col("ingest_date") == F.lit(day)).drop("ingest_date"))
         current_path = f"{root}/{day.isoformat()}"
         merged.write.parquet(current_path)
     return dm.city_rows(spark.read.parquet(current_path))
