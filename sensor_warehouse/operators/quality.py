@@ -71,10 +71,17 @@ def stored_duplicate_audit(parsed_rows: DataFrame) -> DataFrame:
 
 
 def load_reconciliation(measurements: DataFrame, stored_facts: DataFrame) -> DataFrame:
-    """Per staged file: distinct valid facts, and how many are already stored."""
+    """Per staged file: distinct valid facts, and how many are already stored.
+
+    Stored facts are narrowed to the UTC days the staged facts fall on (a
+    short list) before the null-safe join, so the join never shuffles the
+    whole fact table.
+    """
     staged = (measurements.select("file_path", *[F.col(c) for c in ("locationId", "parameter", "value")],
                                   fx.parse_instant(F.col("date.utc")).alias("utc"))
               .where(fx.is_valid_fact()).select("file_path", *FACT_COLUMNS).distinct())
+    days = [r["d"] for r in staged.select(utc_day("utc").alias("d")).distinct().collect()]
+    stored_facts = stored_facts.where(utc_day("utc").isin(days)) if days else stored_facts.limit(0)
     s = stored_facts.select(*[F.col(c).alias(f"_s_{c}") for c in FACT_COLUMNS]).withColumn("_stored", F.lit(1))
     cond = [F.col(c).eqNullSafe(F.col(f"_s_{c}")) for c in FACT_COLUMNS]
     tagged = staged.join(s, cond, "left")

@@ -14,6 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sensor_warehouse.functions.paths import path_ingest_date
 from sensor_warehouse.functions.replies import PAGE_SIZE, decoded_results, reply_outcome, reply_succeeded
 from sensor_warehouse.functions.timeparse import as_date
 from sensor_warehouse.operators.sizing import broadcast_if_small
@@ -144,7 +145,9 @@ def fetch_stage_reconcile(responses: DataFrame, measurements: DataFrame,
     path = F.concat(F.date_format("ingest_date", "yyyy/MM/dd"), F.lit("/"), F.col("locationId").cast("string"),
                     F.lit("/"), F.col("parameter"), F.lit(".json"))
     returned = returned.withColumn("file_path", path)
-    staged = measurements.groupBy("file_path").agg(F.count(F.lit(1)).alias("n_staged"))
+    day = path_ingest_date("file_path")
+    staged = (measurements.where((day >= F.lit(lo)) & (day <= F.lit(hi)))
+              .groupBy("file_path").agg(F.count(F.lit(1)).alias("n_staged")))
     out = returned.join(staged, "file_path", "left")
     n_staged = F.coalesce("n_staged", F.lit(0)).cast("bigint")
     return out.select(*REQUEST_KEY, F.col("n_returned").cast("bigint"), n_staged.alias("n_staged"),
