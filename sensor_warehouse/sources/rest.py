@@ -2,7 +2,8 @@
 
 Requests are rows of a DataFrame (see :func:`operators.catalog.request_table`),
 spread over a fixed number of partitions so the cluster-wide request rate is
-``partitions / pace_seconds`` at most.  Each task sends its requests one at a
+at most ``partitions / pace_seconds``; each task also pauses ``group_pause``
+seconds after every ``group_size`` requests.  Each task sends its requests one at a
 time through a *transport* -- ``transport(request_row, url) -> (status, body)``
 -- retrying any non-200 reply after the back-off delays (31, 41 and 51 s by
 default) and following pages while a page is full.  Every attempt becomes one
@@ -109,6 +110,18 @@ def fetch_request(row: dict, transport: Transport, *, page_size: int = PAGE_SIZE
     return out
 
 
+def fetch_all(records: list[dict], transport: Transport, group_size: int = 3, group_pause: float = 6.0,
+              **options) -> list[dict]:
+    """Fetch requests one after another, pausing after every ``group_size`` requests."""
+    pause = options.get("sleep", time.sleep)
+    rows: list[dict] = []
+    for i, rec in enumerate(records, start=1):
+        rows.extend(fetch_request(rec, transport, **options))
+        if group_size and i % group_size == 0:
+            pause(group_pause)
+    return rows
+
+
 def fetch(requests: DataFrame, transport_factory: Callable[[], Transport] = http_transport,
           partitions: int = 4, **options) -> DataFrame:
     """Send every request through a transport on executors; one row per attempt.
@@ -116,15 +129,18 @@ def fetch(requests: DataFrame, transport_factory: Callable[[], Transport] = http
     ``requests`` needs ``locationId, parameter, ingest_date, url``; any extra
     columns are passed to the transport in the row.  ``transport_factory`` is
     called once per task, so connection pools are not shipped from the driver.
-    ``options`` are passed to :func:`fetch_request` (paging, back-off, pacing).
+    ``options`` are passed to :func:`fetch_request` (paging, back-off, pacing),
+    except ``group_size`` and ``group_pause`` (default: 6 s after every 3
+    requests), which pace the task as a whole.
     """
 
+    group_size = int(options.pop("group_size", 3))
+    group_pause = float(options.pop("group_pause", 6.0))
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         transport = transport_factory()
         for batch in batches:
-            rows: list[dict] = []
-            for rec in batch.to_dict("records"):
-                rows.extend(fetch_request(rec, transport, **options))
+            rows = fetch_all(batch.to_dict("records"), transport, group_size, group_pause, **options)
             frame = pd.DataFrame(rows, columns=FETCHED.fieldNames())
             yield frame.astype({"response_id": "Int64", "locationId": "Int64", "page": "Int32",
                                 "attempt": "Int32", "status": "Int32"})

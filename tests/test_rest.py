@@ -82,3 +82,23 @@ def test_fetch_on_executors_and_log(spark):
     log = {r.locationId: r for r in rep.fetch_log(requests.select(*rep.REQUEST_KEY), fetched).collect()}
     assert log[1].outcome == "ok" and log[1].n_records == 2 and log[1].attempts == 1
     assert log[2].outcome == "failed" and log[2].attempts == 4 and not log[2].truncated
+
+
+def test_pause_after_every_third_request():
+    slept = []
+    rows = rest.fetch_all([dict(ROW, locationId=i) for i in range(7)], lambda _r, _u: (200, body(1)),
+                          sleep=slept.append)
+    assert len(rows) == 7
+    assert slept == [1.0, 1.0, 1.0, 6.0, 1.0, 1.0, 1.0, 6.0, 1.0]
+
+
+def test_fetch_many_requests_on_one_task(spark):
+    requests = spark.createDataFrame([(i, "pm25", f"http://api.invalid/{i}") for i in range(7)],
+                                     "locationId bigint, parameter string, url string") \
+        .withColumn("ingest_date", F.lit("2024-03-20").cast("date"))
+
+    def factory():
+        return lambda _row, _url: (200, body(1))
+
+    fetched = rest.fetch(requests, factory, partitions=1, sleep=lambda s: None, group_pause=6.0)
+    assert fetched.count() == 7
