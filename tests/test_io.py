@@ -70,6 +70,7 @@ def test_nested_layout_scan(spark):
 
 
 def test_orc_append_twice_adds_nothing(spark):
+    # Facts made up for the test, including a null value and a second day.
     table = scratch_folder(spark, "t-facts")
     batch = spark.createDataFrame(
         [(1, dt.datetime(2024, 3, 5, 4), "pm25", 1.0), (1, dt.datetime(2024, 3, 5, 4), "pm25", None),
@@ -97,6 +98,7 @@ def _snapshot(spark, rows):
 
 
 def test_csv_overwrite_single_file_and_empty_header(spark):
+    # Snapshot rows made up for the test.
     folder = scratch_folder(spark, "t-csv")
     rows = [(1, dt.datetime(2024, 1, 1, 0), "pm25", 1.5), (2, dt.datetime(2024, 1, 1, 1), "pm10", None)]
     publish.write_csv(_snapshot(spark, rows + rows), folder)

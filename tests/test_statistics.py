@@ -73,6 +73,7 @@ def brute_clip(values, k=3.0):
 
 
 def test_sigma_clip_brute_force(spark):
+    # Series made up for the test: noise with far outliers, a single value, a constant series.
     rng = random.Random(3)
     series = {
         (1, "pm25"): [rng.gauss(50, 5) for _ in range(200)] + [500.0, 400.0, -999.0],
@@ -91,6 +92,7 @@ def test_sigma_clip_brute_force(spark):
 
 
 def _hourly_rows(series_fn, stations, days=30, params=("pm25",)):
+    """Hourly readings made up for the test from a formula per station and parameter."""
     start = dt.datetime(2024, 1, 1)
     rows = []
     for loc in stations:
@@ -140,6 +142,7 @@ def test_station_clusters_separate_profiles(spark):
 
 
 def test_forecast_beats_mean_on_held_out_hours(spark):
+    # A made-up autoregressive pm25 series driven by a daily temperature cycle.
     rng = np.random.default_rng(11)
     rows = []
     start = dt.datetime(2024, 1, 1)
