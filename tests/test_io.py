@@ -126,3 +126,19 @@ def test_jdbc_replace_keeps_one_copy(spark):
         publish.write_jdbc(_snapshot(spark, rows * n), jdbc["url"], "latest", jdbc["properties"])
     back = publish.read_jdbc(spark, jdbc["url"], "latest", jdbc["properties"])
     assert sorted((r.locationId, r.hourly_avg_value) for r in back.collect()) == [(1, 1.5), (2, None)]
+
+
+def test_truncated_file_is_rejected_with_its_path(spark):
+    root = scratch_folder(spark, "t-corrupt")
+    base = local_path(root)
+    # Files made up for the test: one valid array and one cut off mid-write.
+    good = [{"locationId": 1, "parameter": "pm25", "value": 2.0, "date": {"utc": "2024-03-05T04:30:00Z"}}]
+    os.makedirs(os.path.join(base, "2024/03/05/1"), exist_ok=True)
+    with open(os.path.join(base, "2024/03/05/1/pm25.json"), "w", encoding="utf-8") as fh:
+        json.dump(good, fh, indent=2)
+    with open(os.path.join(base, "2024/03/05/1/pm10.json"), "w", encoding="utf-8") as fh:
+        fh.write('[\n  {"locationId": 1, "parameter": "pm10", "val')
+    records, rejected = staging.split_corrupt(staging.read_nested_layout(spark, root, keep_corrupt=True))
+    assert [(r.locationId, r.parameter, r.value) for r in records.collect()] == [(1, "pm25", 2.0)]
+    bad = rejected.collect()
+    assert len(bad) == 1 and bad[0].file_path.endswith("2024/03/05/1/pm10.json") and bad[0].reason == "corrupt_json"
