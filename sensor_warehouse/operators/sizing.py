@@ -39,6 +39,13 @@ def estimated_row_bytes(schema: T.StructType) -> int:
     return 16 + _width(schema)
 
 
+def is_small(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
+             max_bytes: int = DEFAULT_MAX_BROADCAST_BYTES) -> bool:
+    """True when ``df`` (already materialised) is within the broadcast bounds."""
+    limit = min(max_rows, max(1, max_bytes // estimated_row_bytes(df.schema)))
+    return df.limit(limit + 1).count() <= limit
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
                        max_bytes: int = DEFAULT_MAX_BROADCAST_BYTES) -> DataFrame:
     """``broadcast`` the materialised ``df`` when it is provably small, else return it for a shuffle join."""
