@@ -51,9 +51,15 @@ def final_replies(classified: DataFrame) -> DataFrame:
         .select(*REQUEST_KEY, "page", "max_attempt", "final.*"))
 
 
+def for_requests(responses: DataFrame, requests: DataFrame) -> DataFrame:
+    """Replies of the given requests only, selected before any body is decoded."""
+    keys = broadcast_if_small(requests.select(*REQUEST_KEY).distinct())
+    return responses.join(keys, list(REQUEST_KEY), "left_semi")
+
+
 def fetch_log(requests: DataFrame, responses: DataFrame) -> DataFrame:
     """One fetch-log row per request: outcome, records, attempts, truncation."""
-    finals = final_replies(classify(responses))
+    finals = final_replies(classify(for_requests(responses, requests)))
     per_request = finals.groupBy(*REQUEST_KEY).agg(
         F.max(F.when(F.col("page") == 1, F.struct("succeeded", "n_results"))).alias("p1"),
         F.max(F.when(F.col("page") == 1, F.col("max_attempt"))).alias("attempts"),
@@ -80,7 +86,7 @@ def window_requests(pairs: DataFrame, start: str | dt.date, end: str | dt.date)
 
 def backfill_gaps(requests: DataFrame, responses: DataFrame) -> DataFrame:
     """Requests whose final page-1 reply is missing or not a valid reply object."""
-    page1 = classify(responses.where(F.col("page") == 1))
+    page1 = classify(for_requests(responses.where(F.col("page") == 1), requests))
     finals = page1.groupBy(*REQUEST_KEY).agg(
         F.max_by(F.struct("status", "succeeded"), _order_key()).alias("final"))
     joined = requests.join(finals, list(REQUEST_KEY), "left")
