@@ -102,3 +102,42 @@ def test_fetch_many_requests_on_one_task(spark):
 
     fetched = rest.fetch(requests, factory, partitions=1, sleep=lambda s: None, group_pause=6.0)
     assert fetched.count() == 7
+
+
+def _refetch_setup(spark):
+    from sensor_warehouse.session import scratch_folder
+
+    folder = scratch_folder(spark, "t-replies")
+    requests = spark.createDataFrame(
+        [(1, "pm25", "http://api.invalid/a"), (2, "pm25", "http://api.invalid/b")],
+        "locationId bigint, parameter string, url string").withColumn("ingest_date", F.lit("2024-03-20").cast("date"))
+    # A first pass made up for the test: request 1 succeeded, request 2 failed once.
+    first = [{"response_id": 1, "locationId": 1, "parameter": "pm25", "page": 1, "attempt": 1, "status": 200,
+              "url": "http://api.invalid/a&page=1", "body": body(2)},
+             {"response_id": 2, "locationId": 2, "parameter": "pm25", "page": 1, "attempt": 1, "status": 503,
+              "url": "http://api.invalid/b&page=1", "body": None}]
+    rows = [dict(r, ingest_date=None, fetched_at=None, waited_seconds=None) for r in first]
+    spark.createDataFrame(rows, rest.FETCHED).withColumn("ingest_date", F.lit("2024-03-20").cast("date")) \
+        .withColumn("refetch_round", F.lit(0)).write.parquet(folder)
+    return requests, folder
+
+
+def _recovers_in_second_round():
+    # The server made up for the test answers only from the sixth attempt on.
+    def transport(row, _url):
+        return (200, body(3)) if int(row["first_attempt"]) >= 6 else (502, "bad gateway")
+    return transport
+
+
+def test_refetch_until_complete_resumes(spark):
+    from sensor_warehouse.plans.fetching import refetch_until_complete
+
+    requests, folder = _refetch_setup(spark)
+    log = {r.locationId: r for r in refetch_until_complete(
+        spark, requests, folder, _recovers_in_second_round, max_rounds=1, sleep=lambda s: None).collect()}
+    assert log[1].outcome == "ok" and log[1].rounds == 0
+    assert log[2].outcome == "failed" and log[2].rounds == 1 and log[2].attempts == 5
+    log = {r.locationId: r for r in refetch_until_complete(
+        spark, requests, folder, _recovers_in_second_round, max_rounds=3, sleep=lambda s: None).collect()}
+    assert log[2].outcome == "ok" and log[2].rounds == 2 and log[2].n_records == 3 and log[2].attempts == 6
+    assert log[2].rounds_run == 2
