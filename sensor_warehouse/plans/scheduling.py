@@ -45,7 +45,7 @@ SELECT run_date,
        arg_max(task, task_rank) FILTER (WHERE state = 'success' AND task_rank IS NOT NULL) AS last_success_task,
        count(*) FILTER (WHERE try_number > 0) AS n_attempts,
        count(*) FILTER (WHERE state = 'failed') AS n_failed,
-       min(start_time) AS first_start, max(end_time) AS last_end
+       min(start_time) AT TIME ZONE 'UTC' AS first_start, max(end_time) AT TIME ZONE 'UTC' AS last_end
 FROM r GROUP BY run_date
 """
 
