@@ -142,3 +142,16 @@ def test_truncated_file_is_rejected_with_its_path(spark):
     assert [(r.locationId, r.parameter, r.value) for r in records.collect()] == [(1, "pm25", 2.0)]
     bad = rejected.collect()
     assert len(bad) == 1 and bad[0].file_path.endswith("2024/03/05/1/pm10.json") and bad[0].reason == "corrupt_json"
+
+
+def test_publish_latest_writes_identical_targets(spark, sf001):
+    from sensor_warehouse.plans import publishing
+
+    a, b = scratch_folder(spark, "t-pub-a"), scratch_folder(spark, "t-pub-b")
+    jdbc = embedded_jdbc(local_path(scratch_folder(spark, "t-pub-db")))
+    published = publishing.publish_latest(spark, sf001, csv_folders=[a, b], jdbc=jdbc)
+    want = sorted(map(tuple, published.collect()))
+    assert want
+    for uri in (a, b):
+        assert sorted(map(tuple, publish.read_csv(spark, uri).collect())) == want
+    assert sorted(map(tuple, publish.read_jdbc(spark, jdbc["url"], "latest", jdbc["properties"]).collect())) == want
