@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sensor_warehouse.operators import facts as fx
 from sensor_warehouse.operators import quality as qa
+from sensor_warehouse.operators import units
 from sensor_warehouse.plans.sqlparts import STORED_FACTS, parsed, path_date
 from sensor_warehouse.session import ensure_utc
 from sensor_warehouse.sources.tables import read_table
@@ -110,3 +111,22 @@ WITH pu AS (SELECT parameter, unit, count(*) AS n_records, count(DISTINCT locati
             FROM measurements WHERE parameter IS NOT NULL AND unit IS NOT NULL GROUP BY 1, 2)
 SELECT * FROM pu WHERE parameter IN (SELECT parameter FROM pu GROUP BY 1 HAVING count(*) >= 2)
 """
+
+
+def normalized_readings(spark: SparkSession, tables: str) -> DataFrame:
+    """Valid staged facts with each value converted to its parameter's canonical unit."""
+    ensure_utc(spark)
+    return units.normalized_readings(read_table(spark, tables, "measurements"))
+
+
+NORMALIZED_READINGS_SQL = f"""
+WITH c(p, u, canonical_unit, scale, "offset") AS (VALUES
+  {", ".join(f"('{p}', '{u}', '{c}', {sc!r}, {off!r})" for p, u, c, sc, off in units.CONVERSIONS)}),
+r AS (SELECT locationId, {parsed('date.utc')} AS utc, parameter, value, unit FROM measurements
+      WHERE locationId IS NOT NULL AND parameter IS NOT NULL AND {parsed('date.utc')} IS NOT NULL)
+SELECT r.locationId, r.utc, r.parameter,
+       CASE WHEN c.scale IS NOT NULL AND r.value IS NOT NULL AND r.value <> -999
+            THEN r.value * c.scale + c."offset" ELSE r.value END AS value,
+       r.unit AS reported_unit, c.canonical_unit, c.scale IS NOT NULL AS converted
+FROM r LEFT JOIN c ON lower(r.parameter) = c.p AND r.unit = c.u
+"""
