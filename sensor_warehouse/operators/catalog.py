@@ -119,12 +119,11 @@ def staging_coverage(measurements: DataFrame, stations: DataFrame,
                      start: str | dt.date, end: str | dt.date) -> DataFrame:
     """Per ingest day: expected valid pairs, how many have a file, and extra files."""
     lo, hi = as_date(start), as_date(end)
-    expected = valid_pairs(stations).cache()
-    n_expected = expected.count()
+    lookup = broadcast_if_small(valid_pairs(stations).select(
+        F.col("locationId").alias("_s"), F.col("parameter").alias("_p"), F.lit(True).alias("_expected")))
+    n_expected = lookup.count()
     files = with_path_parts(measurements.select("file_path").distinct())
     files = files.where((F.col("ingest_date") >= F.lit(lo)) & (F.col("ingest_date") <= F.lit(hi)))
-    lookup = broadcast_if_small(expected.select(
-        F.col("locationId").alias("_s"), F.col("parameter").alias("_p"), F.lit(True).alias("_expected")))
     cond = (F.col("req_location_id") == F.col("_s")) & (F.col("req_parameter") == F.col("_p"))
     tagged = files.join(lookup, cond, "left")
     per_day = tagged.groupBy("ingest_date").agg(
