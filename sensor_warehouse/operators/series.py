@@ -15,6 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sensor_warehouse.functions.rounding import round_mean
 from sensor_warehouse.functions.timeparse import as_date, utc_day, utc_hour
 from sensor_warehouse.operators import facts as fx
 from sensor_warehouse.operators import hourly
@@ -52,11 +53,18 @@ def rolling_24h_mean(facts: DataFrame) -> DataFrame:
 
 
 def hourly_wide(facts: DataFrame) -> DataFrame:
-    """One row per station and hour, one rounded-mean column per known parameter."""
-    h = hourly.hourly_means(facts.where(F.col("parameter").isin(*KNOWN_PARAMETERS)))
-    h = h.where(F.col("mean").isNotNull())
-    wide = h.groupBy("locationId", "utc_timestamp").pivot("parameter", list(KNOWN_PARAMETERS)).agg(F.first("mean"))
-    return wide.select("locationId", "utc_timestamp", *[F.col(p).cast("double").alias(p) for p in KNOWN_PARAMETERS])
+    """One row per station and hour, one rounded-mean column per known parameter.
+
+    Facts are hashed once on (station, hour); deduplication and the twelve
+    conditional means run inside that exchange, so no separate pivot shuffle
+    is needed.  Hours without a mean for any known parameter give no row.
+    """
+    known = facts.where(F.col("parameter").isin(*KNOWN_PARAMETERS))
+    keyed = known.select(*FACT_COLUMNS, utc_hour("utc").alias("utc_timestamp"))
+    deduped = keyed.repartition("locationId", "utc_timestamp").distinct()
+    means = [round_mean(F.avg(F.when(F.col("parameter") == p, F.col("value")))).alias(p) for p in KNOWN_PARAMETERS]
+    wide = deduped.groupBy("locationId", "utc_timestamp").agg(*means)
+    return wide.where(F.greatest(*[F.col(p).isNotNull() for p in KNOWN_PARAMETERS]))
 
 
 def top_stations_daily(facts: DataFrame, parameter: str = "pm25", places: int = 5) -> DataFrame:
