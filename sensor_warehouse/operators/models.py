@@ -26,27 +26,41 @@ def _plausible(facts: DataFrame) -> DataFrame:
     return facts.where(v.isNotNull() & (v != SENTINEL) & ((v >= 0) | (F.col("parameter") == "temperature")))
 
 
-def diurnal_profiles(facts: DataFrame, parameter: str = POLLUTANT) -> DataFrame:
-    """Per station: 24 z-normalised mean levels by UTC hour of day, and hours behind them."""
-    h = hourly.hourly_means(_plausible(facts.where(F.col("parameter") == parameter)), rounded=False)
-    by_hour = h.groupBy("locationId", F.hour("utc_timestamp").alias("hod")).agg(
+PARTICULATES = ("pm1", "pm10", "pm25")
+
+
+def diurnal_profiles(facts: DataFrame, parameters: tuple[str, ...] = PARTICULATES) -> DataFrame:
+    """Per station: for each parameter, 24 z-normalised mean levels by UTC hour of day.
+
+    Columns ``{parameter}_h00`` .. ``{parameter}_h23``; a parameter the station
+    does not report contributes zeros (a flat profile).  ``peak_hour`` is the
+    hour of day with the highest mean level of the first parameter reported,
+    in the order given.
+    """
+    h = hourly.hourly_means(_plausible(facts.where(F.col("parameter").isin(*parameters))), rounded=False)
+    by_hour = h.groupBy("locationId", "parameter", F.hour("utc_timestamp").alias("hod")).agg(
         F.avg("mean").alias("level"), F.count(F.lit(1)).alias("n"))
-    w = Window.partitionBy("locationId")
+    w = Window.partitionBy("locationId", "parameter")
     norm = (by_hour.withColumn("_mu", F.avg("level").over(w)).withColumn("_sd", F.stddev_pop("level").over(w))
             .withColumn("z", F.when(F.col("_sd") > 0, (F.col("level") - F.col("_mu")) / F.col("_sd"))
                         .otherwise(F.lit(0.0))))
+    rank = F.array_position(F.array(*[F.lit(p) for p in parameters]), F.col("parameter"))
     wide = norm.groupBy("locationId").agg(
-        F.map_from_entries(F.collect_list(F.struct("hod", "z"))).alias("_z"),
+        F.map_from_entries(F.collect_list(F.struct(F.concat_ws("_", "parameter", F.format_string("h%02d", "hod")),
+                                                   "z"))).alias("_z"),
         F.sum("n").alias("n_hours"),
-        F.max_by("hod", "level").alias("peak_hour"))
-    cols = [F.coalesce(F.col("_z")[i], F.lit(0.0)).alias(f"h{i:02d}") for i in range(24)]
+        F.min_by("hod", F.struct(rank, -F.col("level"))).alias("peak_hour"))
+    cols = [F.coalesce(F.col("_z")[f"{p}_h{i:02d}"], F.lit(0.0)).alias(f"{p}_h{i:02d}")
+            for p in parameters for i in range(24)]
     return wide.select("locationId", "n_hours", F.col("peak_hour").cast("int"), *cols)
 
 
-def station_clusters(facts: DataFrame, k: int = 4, seed: int = 7, parameter: str = POLLUTANT) -> DataFrame:
-    """Cluster stations by the shape of their daily cycle (k-means on z-normalised profiles)."""
-    profiles = diurnal_profiles(facts, parameter)
-    features = VectorAssembler(inputCols=[f"h{i:02d}" for i in range(24)], outputCol="features").transform(profiles)
+def station_clusters(facts: DataFrame, k: int = 4, seed: int = 7,
+                     parameters: tuple[str, ...] = PARTICULATES) -> DataFrame:
+    """Cluster stations by the shape of their daily particulate cycles (k-means on z-profiles)."""
+    profiles = diurnal_profiles(facts, parameters).checkpoint(eager=True)
+    feature_cols = [c for c in profiles.columns if "_h" in c and c.split("_h")[0] in parameters]
+    features = VectorAssembler(inputCols=feature_cols, outputCol="features").transform(profiles)
     n = features.count()
     if n == 0:
         return profiles.select("locationId", F.lit(0).alias("cluster"), "peak_hour", "n_hours",
