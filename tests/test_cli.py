@@ -14,3 +14,15 @@ def test_daily_run_twice_from_the_command_line(spark, sf001, capsys):
     assert capsys.readouterr().out == first
     assert any(f.endswith(".csv") for f in os.listdir(f"{root}/a"))
     assert any(f.endswith(".csv") for f in os.listdir(f"{root}/b"))
+
+
+def test_catch_up_reruns_unpublished_dates_oldest_first(spark, sf001, capsys):
+    from sensor_warehouse.plans import scheduling
+
+    pending = [str(r.run_date) for r in scheduling.catch_up_runs(spark, sf001).collect()]
+    assert pending == sorted(pending) and pending
+    first = pending[0]
+    root = local_path(scratch_folder(spark, "t-cli-catch-up"))
+    assert main(["catch-up", "--tables", sf001, "--start", first, "--end", first, "--table", f"{root}/facts",
+                 "--csv", f"{root}/a"]) == 0
+    assert capsys.readouterr().out.strip().splitlines() == [f"reran {first}"]
