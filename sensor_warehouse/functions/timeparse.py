@@ -58,12 +58,3 @@ def in_year(ts: Column | str, as_of: str | dt.date) -> Column:
     lo, hi = year_bounds(as_of)
     col = F.col(ts) if isinstance(ts, str) else ts
     return (col >= F.lit(lo)) & (col < F.lit(hi))
-
-
-def day_sequence(spark, start: str | dt.date, end: str | dt.date, name: str = "ingest_date"):
-    """One-column DataFrame of every date from ``start`` to ``end`` inclusive."""
-    lo, hi = as_date(start), as_date(end)
-    if lo > hi:
-        raise ValueError(f"window start {lo} is after its end {hi}")
-    return spark.range(1).select(
-        F.explode(F.sequence(F.lit(lo), F.lit(hi), F.expr("INTERVAL 1 DAY"))).alias(name))

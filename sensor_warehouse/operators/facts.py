@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sensor_warehouse.functions.timeparse import parse_instant, utc_day, utc_hour
+from sensor_warehouse.functions.timeparse import parse_instant, utc_hour
 from sensor_warehouse.schemas import FACT_COLUMNS
 
 
@@ -60,14 +60,6 @@ def valid_staged_facts(measurements: DataFrame) -> DataFrame:
     return distinct_facts(valid(flatten(measurements)))
 
 
-def with_hour(facts: DataFrame, name: str = "utc_timestamp") -> DataFrame:
-    return facts.withColumn(name, utc_hour("utc"))
-
-
-def with_utc_date(facts: DataFrame, name: str = "utc_date") -> DataFrame:
-    return facts.withColumn(name, utc_day("utc"))
-
-
 def hour_bucket(readings: DataFrame) -> DataFrame:
     """Every stored row with a parseable instant, plus the start of its UTC hour."""
     parsed = parse_stored(readings).where(F.col("utc").isNotNull())

@@ -8,7 +8,6 @@ by ``spark.checkpoint.dir``; on a cluster this must be a shared file system.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -77,7 +76,3 @@ def local_path(uri: str) -> str:
     if uri.startswith("file:"):
         return uri[len("file:"):]
     return uri
-
-
-def is_local_uri(uri: str) -> bool:
-    return uri.startswith("file:") or "://" not in uri and os.path.isabs(uri)
