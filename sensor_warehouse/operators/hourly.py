@@ -90,6 +90,12 @@ def local_hour_average(readings: DataFrame, tz: str, as_of: str | dt.date) -> Da
     """
     year = dt.date.fromisoformat(str(as_of)[:10]).year
     facts = valid(parse_stored(readings))
+    # A UTC range one day wider than the year on both sides (no zone is further
+    # than a day from UTC) is a plain comparison that scans can use; the exact
+    # local-year test follows.
+    lo, hi = year_bounds(as_of)
+    margin = dt.timedelta(days=1)
+    facts = facts.where((F.col("utc") >= F.lit(lo - margin)) & (F.col("utc") < F.lit(hi + margin)))
     local = F.from_utc_timestamp("utc", tz)
     facts = facts.where(F.year(local) == year)
     hour = F.to_utc_timestamp(F.date_trunc("hour", F.from_utc_timestamp("utc", tz)), tz)
