@@ -26,3 +26,16 @@ def test_catch_up_reruns_unpublished_dates_oldest_first(spark, sf001, capsys):
     assert main(["catch-up", "--tables", sf001, "--start", first, "--end", first, "--table", f"{root}/facts",
                  "--csv", f"{root}/a"]) == 0
     assert capsys.readouterr().out.strip().splitlines() == [f"reran {first}"]
+
+
+def test_extract_and_load_from_the_command_line(spark, sf001, capsys):
+    root = local_path(scratch_folder(spark, "t-cli-load"))
+    assert main(["extract", "--tables", sf001, "--start", "2024-03-20", "--end", "2024-03-31",
+                 "--staging", f"{root}/staging", "--log", f"{root}/log"]) == 0
+    assert "outcome" in capsys.readouterr().out
+    load = ["load", "--tables", sf001, "--start", "2024-03-01", "--end", "2024-03-24", "--table", f"{root}/facts"]
+    assert main(load) == 0
+    first = capsys.readouterr().out.strip()
+    assert first.startswith("appended ") and first != "appended 0 facts"
+    assert main(load) == 0
+    assert capsys.readouterr().out.strip() == "appended 0 facts"
