@@ -9,6 +9,7 @@ the documents of its length.
 from __future__ import annotations
 
 import os
+import unicodedata
 import zlib
 from bisect import bisect_left, insort
 from functools import cache
@@ -26,7 +27,15 @@ SEQUENCE = 2048
 VOCABULARY = "word_bpe_49k.json"
 #: Words whose token ids a worker remembers.
 REMEMBERED = 1_000_000
-_CLOSING = ".,;:!?)\"%$&*#|"
+_CLOSING = b".,;:!?)\"%$&*#|"
+
+
+def _is_plain(word: bytes) -> bool:
+    """Whether the word is letters only and already as the vocabulary wants it."""
+    if word.isascii():
+        return word.isalpha() and word.islower()
+    text = word.decode("utf-8", "replace")
+    return text.isalpha() and text == text.lower() and unicodedata.is_normalized("NFC", text)
 
 
 class WordIds(dict):
@@ -38,10 +47,13 @@ class WordIds(dict):
 
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a worker per core
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
+        self.plain = Tokenizer(self.tokenizer.model)  # for runs of lower-case letters
+        self.plain.pre_tokenizer = pre_tokenizers.Sequence([
+            pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
         vocabulary = self.tokenizer.get_vocab()
         self.closes = np.zeros(max(vocabulary.values()) + 1, bool)
         self.closes[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
@@ -50,32 +62,32 @@ class WordIds(dict):
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
 
     def learn(self, words: set[bytes]) -> None:
-        new = words.difference(self)
+        new = [word for word in words if word not in self]
         if len(self) + len(new) > REMEMBERED:
             self.clear()
             new = words
         letters, closed = set(), []
         for word in new:
-            text = word.decode("utf-8", "replace")
-            stem = text.rstrip(_CLOSING)
-            if not stem.lower().isalpha():  # lower case can add marks, which stand alone
-                self[word] = self._encode(text).tobytes()
-            elif len(stem) < len(text):
-                closed.append((word, stem.encode(), text[len(stem):].encode()))
-                letters.add(stem.encode())
+            stem = word.rstrip(_CLOSING)
+            if _is_plain(stem):
+                letters.add(stem)
+                if len(stem) < len(word):
+                    closed.append(word)
             else:
-                letters.add(word)
-        for tail in {tail for _, _, tail in closed}:
+                self[word] = self._encode(word.decode("utf-8", "replace")).tobytes()
+        for tail in {word[len(word.rstrip(_CLOSING)):] for word in closed}:
             self[tail] = self._encode(tail.decode()).tobytes()
-        ordered = list(letters.difference(self))
-        for at in range(0, len(ordered), 256):  # each run of letters ends with a closing token
+        ordered = [word for word in letters if word not in self]
+        for at in range(0, len(ordered), 256):  # each word ends with a closing token
             part = ordered[at:at + 256]
-            ids = self._encode(b" ".join(part).decode())
-            ends = np.flatnonzero(self.closes[ids]) + 1
-            for word, start, end in zip(part, [0, *ends[:-1].tolist()], ends.tolist(), strict=True):
-                self[word] = ids[start:end].tobytes()
-        for word, stem, tail in closed:
-            self[word] = self[stem] + self[tail]
+            ids = np.array(self.plain.encode_batch_fast([b" ".join(part).decode()], add_special_tokens=False)[0].ids, "<u4")
+            packed, start = ids.tobytes(), 0
+            for word, end in zip(part, ((np.flatnonzero(self.closes[ids]) + 1) * 4).tolist(), strict=True):
+                self[word] = packed[start:end]
+                start = end
+        for word in closed:
+            stem = word.rstrip(_CLOSING)
+            self[word] = self[stem] + self[word[len(stem):]]
 
 
 @cache
