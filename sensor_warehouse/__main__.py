@@ -4,6 +4,7 @@
         --csv URI [--csv URI ...] [--jdbc-url URL --jdbc-driver CLASS]
     python -m sensor_warehouse extract --tables DIR --start D --end D --staging DIR --log DIR
     python -m sensor_warehouse load --tables DIR --start D --end D --table FACTS
+    python -m sensor_warehouse publish --tables DIR --day D --table FACTS --csv URI ...
     python -m sensor_warehouse catch-up --tables DIR --start D --end D --table FACTS --csv URI ...
 
 JDBC credentials are read from the environment variables named by
@@ -15,6 +16,7 @@ chain for each, oldest first, one at a time.
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 import os
 import sys
 
@@ -35,10 +37,11 @@ def _jdbc(args) -> dict | None:
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="sensor_warehouse")
     sub = parser.add_subparsers(dest="command", required=True)
-    for name in ("daily-run", "extract", "load", "catch-up"):
+    for name in ("daily-run", "extract", "load", "publish", "catch-up"):
         p = sub.add_parser(name)
         p.add_argument("--tables", required=True, help="folder of input tables ({name}.parquet)")
-        p.add_argument("--day", help="run day (daily-run)")
+        p.add_argument("--day", default=dt.datetime.now(dt.timezone.utc).date().isoformat(),
+                       help="run day of daily-run and publish (default: today, UTC)")
         p.add_argument("--start")
         p.add_argument("--end")
         p.add_argument("--table", help="ORC fact table folder")
@@ -59,6 +62,9 @@ def main(argv: list[str] | None = None) -> int:
         out = jobs.daily_run(spark, args.tables, args.day, table=args.table, csv_folders=args.csv or None,
                              jdbc=_jdbc(args))
         print(f"published {out.count()} snapshot rows for {args.day}")
+    elif args.command == "publish":
+        out = jobs.publish_facts(spark, args.tables, args.day, args.table, args.csv or None, _jdbc(args))
+        print(f"published {out.count()} snapshot rows")
     elif args.command == "extract":
         log = jobs.extract_days(spark, args.tables, args.start, args.end, args.staging, args.log)
         log.groupBy("outcome").count().show()

@@ -7,6 +7,8 @@ file belongs to a catalogued pair.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -23,6 +25,12 @@ def path_ingest_date(path: Column | str) -> Column:
     return F.try_to_date(text, "yyyy-MM-dd")
 
 
+def path_in_days(path: Column | str, start: dt.date, end: dt.date) -> Column:
+    """Range on the path text, which begins with the ingest day, so scans can skip other days."""
+    p = F.col(path) if isinstance(path, str) else path
+    return (p >= start.strftime("%Y/%m/%d")) & (p < (end + dt.timedelta(days=1)).strftime("%Y/%m/%d"))
+
+
 def path_station(path: Column | str) -> Column:
     p = F.col(path) if isinstance(path, str) else path
     return _part(p, 4).try_cast("bigint")

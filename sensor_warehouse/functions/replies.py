@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sensor_warehouse.schemas import RESPONSE_BODY
 
@@ -17,9 +18,13 @@ PAGE_SIZE = 1000
 
 
 def decoded_results(body: Column | str) -> Column:
-    """Array of measurement structs, or null when the body is not a reply object."""
+    """Array of measurement structs, or null when the body is not a reply object.
+
+    The body is decoded as the only element of an array, so text after the object makes it invalid.
+    """
     b = F.col(body) if isinstance(body, str) else body
-    return F.from_json(b, RESPONSE_BODY, {"mode": "PERMISSIVE"}).getField("results")
+    only = F.from_json(F.concat(F.lit("["), b, F.lit("]")), T.ArrayType(RESPONSE_BODY), {"mode": "PERMISSIVE"})
+    return F.when(F.size(only) == 1, only[0].getField("results"))
 
 
 def reply_succeeded(status: Column | str, results: Column | str) -> Column:

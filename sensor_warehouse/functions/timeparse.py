@@ -49,6 +49,17 @@ def year_bounds(as_of: str | dt.date) -> tuple[dt.datetime, dt.datetime]:
     return dt.datetime(year, 1, 1), dt.datetime(year + 1, 1, 1)
 
 
+def text_near_year(text: Column | str, as_of: str | dt.date, days: int = 1) -> Column:
+    """Range on ISO-8601 text that holds every instant of the year, whatever its offset.
+
+    It is a comparison of the stored text, so scans can skip other years.
+    """
+    lo, hi = year_bounds(as_of)
+    margin = dt.timedelta(days=days)
+    col = F.col(text) if isinstance(text, str) else text
+    return (col >= (lo - margin).date().isoformat()) & (col < (hi + margin).date().isoformat())
+
+
 def in_year(ts: Column | str, as_of: str | dt.date) -> Column:
     """Range predicate for the UTC calendar year of ``as_of``.
 

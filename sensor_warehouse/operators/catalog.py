@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sensor_warehouse.functions.paths import path_ingest_date, path_parameter, path_station
+from sensor_warehouse.functions.paths import path_in_days, path_ingest_date, path_parameter, path_station
 from sensor_warehouse.functions.timeparse import as_date
 from sensor_warehouse.operators.sizing import broadcast_if_small
 from sensor_warehouse.schemas import KNOWN_PARAMETERS
@@ -81,7 +81,7 @@ def restrict_to_catalog(measurements: DataFrame, pairs: DataFrame | None = None,
 def staged_days(measurements: DataFrame, start: str | dt.date, end: str | dt.date) -> DataFrame:
     """Staged records of ingest days ``start``..``end`` with their request key."""
     lo, hi = as_date(start), as_date(end)
-    parts = with_path_parts(measurements)
+    parts = with_path_parts(measurements.where(path_in_days("file_path", lo, hi)))
     return parts.where((F.col("ingest_date") >= F.lit(lo)) & (F.col("ingest_date") <= F.lit(hi)))
 
 
@@ -122,7 +122,7 @@ def staging_coverage(measurements: DataFrame, stations: DataFrame,
     lookup = broadcast_if_small(valid_pairs(stations).select(
         F.col("locationId").alias("_s"), F.col("parameter").alias("_p"), F.lit(True).alias("_expected")))
     n_expected = lookup.count()
-    files = with_path_parts(measurements.select("file_path").distinct())
+    files = with_path_parts(measurements.where(path_in_days("file_path", lo, hi)).select("file_path").distinct())
     files = files.where((F.col("ingest_date") >= F.lit(lo)) & (F.col("ingest_date") <= F.lit(hi)))
     cond = (F.col("req_location_id") == F.col("_s")) & (F.col("req_parameter") == F.col("_p"))
     tagged = files.join(lookup, cond, "left")

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensor_warehouse.functions.rounding import round_mean
-from sensor_warehouse.functions.timeparse import in_year, utc_hour, year_bounds
+from sensor_warehouse.functions.timeparse import in_year, text_near_year, utc_hour, year_bounds
 from sensor_warehouse.operators.facts import parse_stored, valid
 from sensor_warehouse.schemas import FACT_COLUMNS
 
@@ -79,7 +79,7 @@ def snapshot_from_facts(facts: DataFrame, as_of: str | dt.date) -> DataFrame:
 
 def latest_snapshot(readings: DataFrame, as_of: str | dt.date) -> DataFrame:
     """Snapshot from the stored table (time text parsed here)."""
-    return snapshot_from_facts(valid(parse_stored(readings)), as_of)
+    return snapshot_from_facts(valid(parse_stored(readings.where(text_near_year("utc", as_of)))), as_of)
 
 
 def local_hour_average(readings: DataFrame, tz: str, as_of: str | dt.date) -> DataFrame:
@@ -89,13 +89,8 @@ def local_hour_average(readings: DataFrame, tz: str, as_of: str | dt.date) -> Da
     the UTC instant at which the local hour begins (``:30`` for UTC+05:30).
     """
     year = dt.date.fromisoformat(str(as_of)[:10]).year
-    facts = valid(parse_stored(readings))
-    # A UTC range one day wider than the year on both sides (no zone is further
-    # than a day from UTC) is a plain comparison that scans can use; the exact
-    # local-year test follows.
-    lo, hi = year_bounds(as_of)
-    margin = dt.timedelta(days=1)
-    facts = facts.where((F.col("utc") >= F.lit(lo - margin)) & (F.col("utc") < F.lit(hi + margin)))
+    # The text's own offset and the zone's each move an instant by less than a day.
+    facts = valid(parse_stored(readings.where(text_near_year("utc", as_of, days=2))))
     local = F.from_utc_timestamp("utc", tz)
     facts = facts.where(F.year(local) == year)
     hour = F.to_utc_timestamp(F.date_trunc("hour", F.from_utc_timestamp("utc", tz)), tz)

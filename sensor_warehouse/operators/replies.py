@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sensor_warehouse.functions.paths import path_ingest_date
+from sensor_warehouse.functions.paths import path_in_days, path_ingest_date
 from sensor_warehouse.functions.replies import PAGE_SIZE, decoded_results, reply_outcome, reply_succeeded
 from sensor_warehouse.functions.timeparse import as_date
 from sensor_warehouse.operators.sizing import broadcast_if_small
@@ -94,6 +94,15 @@ def backfill_gaps(requests: DataFrame, responses: DataFrame) -> DataFrame:
         *REQUEST_KEY, F.col("final.status").cast("int").alias("last_status"))
 
 
+def incomplete_requests(requests: DataFrame, responses: DataFrame) -> DataFrame:
+    """Requests that still lack a page: none succeeded, one failed, or the last one is full."""
+    finals = final_replies(classify(for_requests(responses, requests)))
+    state = finals.groupBy(*REQUEST_KEY).agg(
+        F.min("page").alias("first"), F.bool_and("succeeded").alias("whole"), F.max_by("n_results", "page").alias("last"))
+    done = state.where((F.col("first") == 1) & F.col("whole") & (F.col("last") < PAGE_SIZE))
+    return requests.select(*REQUEST_KEY).join(done, list(REQUEST_KEY), "left_anti")
+
+
 def unnest(responses: DataFrame) -> DataFrame:
     """One row per record of every valid status-200 reply (all attempts and pages)."""
     decoded = responses.where(F.col("status") == 200).withColumn("_results", decoded_results("body"))
@@ -152,7 +161,7 @@ def fetch_stage_reconcile(responses: DataFrame, measurements: DataFrame,
                     F.lit("/"), F.col("parameter"), F.lit(".json"))
     returned = returned.withColumn("file_path", path)
     day = path_ingest_date("file_path")
-    staged = (measurements.where((day >= F.lit(lo)) & (day <= F.lit(hi)))
+    staged = (measurements.where(path_in_days("file_path", lo, hi)).where((day >= F.lit(lo)) & (day <= F.lit(hi)))
               .groupBy("file_path").agg(F.count(F.lit(1)).alias("n_staged")))
     out = returned.join(staged, "file_path", "left")
     n_staged = F.coalesce("n_staged", F.lit(0)).cast("bigint")

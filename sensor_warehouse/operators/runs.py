@@ -27,7 +27,7 @@ def run_date(dag_run) -> F.Column:
 
 def day_windows(runs: DataFrame) -> DataFrame:
     """Distinct run days from rendered execution dates, with window and path parts."""
-    text = F.substring(F.trim(F.col("execution_date")), 1, 10)
+    text = F.substring(F.regexp_replace("execution_date", r"^\s+", ""), 1, 10)
     days = (runs.where(F.col("execution_date").isNotNull())
             .select(F.try_to_date(text, "yyyy-MM-dd").alias("run_day"))
             .where(F.col("run_day").isNotNull()).distinct())

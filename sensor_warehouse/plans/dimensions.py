@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -91,11 +92,11 @@ def dim_city_merge(spark: SparkSession, tables: str, initial_end: str | dt.date
 
     One aggregation pass ranks every station's records per ingest day; each
     merge then upserts only that day's candidates.  Every merge writes a new
-    version of the dimension, so a failed merge leaves the previous version
-    intact and the next run resumes from it.
+    version of the dimension below a folder of the run's own, so earlier runs
+    stay intact and a rerun gives the same rows.
     """
     ensure_utc(spark)
-    root = folder or scratch_folder(spark, "dim-city")
+    root = f"{folder}/{uuid.uuid4().hex[:12]}" if folder else scratch_folder(spark, "dim-city")
     m = dm.with_ingest_date(read_table(spark, tables, "measurements"))
     cutoff = as_date(initial_end)
     daily = dm.daily_candidates(m).checkpoint(eager=True)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -22,6 +24,13 @@ def existing(spark: SparkSession, uris: list[str]) -> list[str]:
     return [u for u in uris if exists(spark, u)]
 
 
+def replace(spark: SparkSession, src: str, dst: str) -> None:
+    """Put ``src`` in the place of ``dst``; what stood there is kept under a new name."""
+    if exists(spark, dst):
+        rename(spark, dst, f"{dst}-until-{uuid.uuid4().hex[:12]}")
+    rename(spark, src, dst)
+
+
 def rename(spark: SparkSession, src: str, dst: str) -> None:
     """Rename ``src`` to ``dst``; atomic on HDFS and local file systems."""
     fs, src_path = _fs_and_path(spark, src)

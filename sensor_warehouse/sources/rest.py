@@ -17,6 +17,7 @@ loads deduplicate, so repeats are harmless.
 from __future__ import annotations
 
 import datetime as dt
+import itertools
 import time
 import uuid
 from collections.abc import Callable, Iterator
@@ -73,16 +74,19 @@ def _count_results(body: str | None) -> int:
     return len(results) if isinstance(results, list) else 0
 
 
-def fetch_request(row: dict, transport: Transport, *, page_size: int = PAGE_SIZE, max_pages: int = 10,
-                  max_attempts: int = 4, backoff: tuple[float, ...] = BACKOFF_SECONDS,
+def fetch_request(row: dict, transport: Transport, *, page_size: int = PAGE_SIZE, max_attempts: int = 4,
+                  backoff: tuple[float, ...] = BACKOFF_SECONDS,
                   pace_seconds: float = 1.0, sleep: Callable[[float], None] = time.sleep,
                   clock: Callable[[], dt.datetime] | None = None) -> list[dict]:
-    """All attempts of one request: pages in order, each retried until 200 or attempts run out."""
+    """All attempts of one request: pages in order, each retried until 200 or attempts run out.
+
+    Pages follow until one is not full, however many there are.
+    """
     now = clock or (lambda: dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
     first = row.get("first_attempt")
     first_attempt = 1 if first is None or pd.isna(first) else int(first)
     out: list[dict] = []
-    for page in range(1, max_pages + 1):
+    for page in itertools.count(1):
         url = f"{row['url']}&page={page}"
         waited = 0.0
         page_ok = False

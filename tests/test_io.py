@@ -101,8 +101,8 @@ def test_csv_overwrite_single_file_and_empty_header(spark):
     # Snapshot rows made up for the test.
     folder = scratch_folder(spark, "t-csv")
     rows = [(1, dt.datetime(2024, 1, 1, 0), "pm25", 1.5), (2, dt.datetime(2024, 1, 1, 1), "pm10", None)]
-    publish.write_csv(_snapshot(spark, rows + rows), folder)
-    publish.write_csv(_snapshot(spark, rows), folder)
+    publish.write_csv(_snapshot(spark, rows + rows), folder, single_file=True)
+    publish.write_csv(_snapshot(spark, rows), folder, single_file=True)
     data = [f for f in os.listdir(local_path(folder)) if f.endswith(".csv")]
     assert len(data) == 1
     with open(os.path.join(local_path(folder), data[0]), encoding="utf-8") as fh:
