@@ -106,25 +106,36 @@ def _neighbour_links(keyed: DataFrame) -> DataFrame:
     """Links ``a``, ``b`` between classes that share a key and are somewhat alike.
 
     Rows of a key arrive together.  They are held against leaders, and a class that no leader
-    covers becomes one.  Leaders are kept while a key lasts, its other rows are not.
+    covers becomes one.  Leaders are kept while a key lasts, its other rows are not.  A key gives
+    fewer links than it has rows and leaders.
     """
 
     def link(batches):
-        last, leaders = None, []
+        last, leaders, groups = None, [], []
 
         def compare(ids, short, out):
-            rest = np.ones(len(ids), bool)
-            for leader, look in leaders:
-                same = (short == look).mean(axis=1)
-                out.append((np.full(int((same >= ALIKE).sum()), leader), ids[same >= ALIKE]))
-                rest &= same < COVERED
+            """Link each row to the first leader like it, and leaders that share a row once."""
+            rest, first = np.ones(len(ids), bool), np.full(len(ids), -1)
+
+            def hold(i):
+                same = (short == leaders[i][1]).mean(axis=1)
+                near = same >= ALIKE
+                for other in np.unique(first[near & (first >= 0)]):
+                    if groups[other] != groups[i]:
+                        out.append((leaders[other][0], leaders[i][0]))
+                        groups[:] = [groups[other] if g == groups[i] else g for g in groups]
+                new = near & (first < 0)
+                first[new] = i
+                out.extend((leaders[i][0], x) for x in ids[new] if x != leaders[i][0])
+                return same < COVERED
+
+            for i in range(len(leaders)):
+                rest &= hold(i)
             while rest.any():
                 i = int(np.argmax(rest))
                 leaders.append((ids[i], short[i]))
-                same = (short == short[i]).mean(axis=1)
-                near = same >= ALIKE
-                out.append((np.full(int(near.sum()), ids[i]), ids[near]))
-                rest &= same < COVERED
+                groups.append(len(groups))
+                rest &= hold(len(leaders) - 1)
 
         for batch in batches:
             if not batch.num_rows:
@@ -137,14 +148,14 @@ def _neighbour_links(keyed: DataFrame) -> DataFrame:
             out: list = []
             for s, e in zip(starts, ends):
                 if keys[s] != last:
-                    leaders.clear()
+                    leaders, groups = [], []
                     if e - s == 1 and e < len(keys):
                         continue
                 last = keys[s]
                 compare(ids[s:e], short[s:e], out)
             if out:
-                a, b = (np.concatenate(x) for x in zip(*out))
-                yield pa.RecordBatch.from_arrays([pa.array(a[a != b]), pa.array(b[a != b])], ["a", "b"])
+                a, b = np.array(out, np.int64).T
+                yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
 
     return keyed.repartition("key").sortWithinPartitions("key", "id").mapInArrow(link, "a long, b long")
 
