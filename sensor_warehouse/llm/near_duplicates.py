@@ -32,6 +32,8 @@ PERCENT = 75
 HASHES = 48
 #: Documents of one neighbourhood that a task compares at once.
 BLOCK = 4096
+#: Size of the filter that spares documents without neighbours a shuffle.
+FILTER_BITS = 1 << 26
 #: Share of equal minimum hashes at which a class joins a neighbourhood, and at which its own
 #: neighbours need no comparison with it, as those of the class it joined cover them.
 ALIKE, COVERED = 0.25, 0.85
@@ -215,6 +217,30 @@ def link_sets(sets: list[np.ndarray]) -> np.ndarray:
             label[np.isin(label, joined)] = joined[0]
 
 
+def _likely_members(docs: DataFrame, members: DataFrame) -> DataFrame:
+    """``id`` and ``text`` of the documents that may be among ``members`` (column ``node``).
+
+    Most documents have no neighbour.  A bit map of fixed size, marked at the hash of each member,
+    drops them before their texts are shuffled; the join that follows is exact.
+    """
+    place = F.pmod(F.xxhash64("node"), F.lit(FILTER_BITS))
+    marks = (members.select(place.alias("place")).groupBy(F.floor(F.col("place") / 64).cast("int").alias("part"))
+             .agg(F.bit_or(F.expr("shiftleft(1L, cast(place % 64 as int))")).alias("bits")).toPandas())  # FILTER_BITS / 64 rows at most
+    table = np.zeros(FILTER_BITS // 64, np.int64)
+    table[marks["part"].to_numpy(int)] = marks["bits"].to_numpy(np.int64)
+    shared = docs.sparkSession.sparkContext.broadcast(table.view(np.uint64))
+
+    def keep(batches):
+        bits = shared.value
+        for batch in batches:
+            at = batch.column("place").to_numpy()
+            marked = bits[at >> 6] >> (at & 63).astype(np.uint64) & np.uint64(1)
+            yield batch.select(["id", "text"]).filter(pa.array(marked.astype(bool)))
+
+    ids = docs.select(F.col("doc_id").cast("long").alias("node"), "text").where("node is not null")
+    return ids.select(F.col("node").alias("id"), "text", place.alias("place")).mapInArrow(keep, "id long, text string")
+
+
 def _exact_links(members: DataFrame) -> DataFrame:
     """Links found by exact search in each neighbourhood, at most BLOCK x 2 texts at a time."""
     size = members.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
@@ -249,7 +275,7 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
                        F.col("n_shingles").alias("n")))
     classes = stored(classes, "classes")
     around = connected_components(_neighbour_links(_keyed(classes)))
-    members = around.join(docs.select(F.col("doc_id").cast("long").alias("id"), "text"), F.col("node") == F.col("id"))
+    members = around.join(_likely_members(docs, around), F.col("node") == F.col("id"))
     linked = connected_components(_exact_links(members.select("component", "id", "text")))
     named = (classes.join(linked, F.col("id") == F.col("node"), "left")
              .select("one", "two", "n", F.coalesce("component", "id").alias("component_id")))
