@@ -2,14 +2,17 @@
 
     python -m sensor_warehouse daily-run --tables DIR --day 2024-03-24 --table FACTS \\
         --csv URI [--csv URI ...] [--jdbc-url URL --jdbc-driver CLASS]
-    python -m sensor_warehouse extract --tables DIR --start D --end D --staging DIR --log DIR
-    python -m sensor_warehouse load --tables DIR --start D --end D --table FACTS
+    python -m sensor_warehouse fetch --tables DIR --replies DIR [--start D --end D]
+    python -m sensor_warehouse extract --tables DIR --replies DIR --staging DIR --log DIR [--start D --end D]
+    python -m sensor_warehouse load --tables DIR --staging DIR --table FACTS [--start D --end D]
     python -m sensor_warehouse publish --tables DIR --day D --table FACTS --csv URI ...
     python -m sensor_warehouse catch-up --tables DIR --start D --end D --table FACTS --csv URI ...
 
 JDBC credentials are read from the environment variables named by
 ``--jdbc-user-env`` and ``--jdbc-password-env``, never from the command line.
-``catch-up`` lists the execution dates never published and runs the daily
+``fetch``, ``extract``, ``load`` and ``publish`` are the steps of the chain, by default for today.
+``extract`` reads the table ``responses`` and ``load`` the table ``measurements`` unless told where
+the step before stored its rows.  ``catch-up`` lists the execution dates never published and runs the daily
 chain for each, oldest first, one at a time.
 """
 
@@ -20,6 +23,8 @@ import datetime as dt
 import os
 import sys
 
+from sensor_warehouse.plans import chain, jobs, loading, scheduling
+from sensor_warehouse.plans.catalog import API_BASE
 from sensor_warehouse.session import get_or_create_session
 
 
@@ -37,15 +42,17 @@ def _jdbc(args) -> dict | None:
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="sensor_warehouse")
     sub = parser.add_subparsers(dest="command", required=True)
-    for name in ("daily-run", "extract", "load", "publish", "catch-up"):
+    for name in ("daily-run", "fetch", "extract", "load", "publish", "catch-up"):
         p = sub.add_parser(name)
         p.add_argument("--tables", required=True, help="folder of input tables ({name}.parquet)")
         p.add_argument("--day", default=dt.datetime.now(dt.timezone.utc).date().isoformat(),
-                       help="run day of daily-run and publish (default: today, UTC)")
+                       help="run day (default: today, UTC)")
         p.add_argument("--start")
         p.add_argument("--end")
         p.add_argument("--table", help="ORC fact table folder")
         p.add_argument("--csv", action="append", default=[], help="CSV target folder URI (repeatable)")
+        p.add_argument("--replies", help="folder of stored API replies")
+        p.add_argument("--api", default=API_BASE, help="address of the measurements API")
         p.add_argument("--staging")
         p.add_argument("--log")
         p.add_argument("--jdbc-url")
@@ -54,8 +61,7 @@ def main(argv: list[str] | None = None) -> int:
         p.add_argument("--jdbc-user-env")
         p.add_argument("--jdbc-password-env")
     args = parser.parse_args(argv)
-
-    from sensor_warehouse.plans import jobs, loading, scheduling
+    first, last = args.start or args.day, args.end or args.day
 
     spark = get_or_create_session()
     if args.command == "daily-run":
@@ -65,11 +71,16 @@ def main(argv: list[str] | None = None) -> int:
     elif args.command == "publish":
         out = jobs.publish_facts(spark, args.tables, args.day, args.table, args.csv or None, _jdbc(args))
         print(f"published {out.count()} snapshot rows")
+    elif args.command == "fetch":
+        chain.fetch_days(spark, args.tables, first, last, args.replies, args.api).groupBy("outcome").count().show()
     elif args.command == "extract":
-        log = jobs.extract_days(spark, args.tables, args.start, args.end, args.staging, args.log)
+        log = jobs.extract_days(spark, args.tables, first, last, args.staging, args.log, args.replies)
         log.groupBy("outcome").count().show()
     elif args.command == "load":
-        appended = loading.load_days(spark, args.tables, args.start, args.end, table=args.table)
+        if args.staging:
+            appended = chain.load_staged(spark, args.tables, first, last, args.staging, args.table)
+        else:
+            appended = loading.load_days(spark, args.tables, first, last, table=args.table)
         print(f"appended {appended.count()} facts")
     elif args.command == "catch-up":
         pending = scheduling.catch_up_runs(spark, args.tables, args.start, args.end)

@@ -37,6 +37,22 @@ def all_pairs(stations: DataFrame) -> DataFrame:
     return catalog_pairs(stations).select("locationId", "parameter")
 
 
+def listed_pairs(sensors: DataFrame) -> DataFrame | None:
+    """Pairs with a known parameter in the newest listing of the API; None without any listing."""
+    newest = sensors.agg(F.max("listed_on")).first()[0]
+    if newest is None:
+        return None
+    return (sensors.where((F.col("listed_on") == F.lit(newest)) & is_known(F.col("parameter")))
+            .select("locationId", "parameter").distinct())
+
+
+def catalog_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Every pair of either catalog with its ``change``: added, removed or kept."""
+    both = old.withColumn("_new", F.lit(False)).unionByName(new.withColumn("_new", F.lit(True)))
+    change = F.when(F.bool_and("_new"), "added").when(F.bool_or("_new"), "kept").otherwise("removed")
+    return both.groupBy("locationId", "parameter").agg(change.alias("change"))
+
+
 def catalog_audit(stations: DataFrame) -> DataFrame:
     """Findings per station: repeated names, unknown names and empty lists."""
     listed = (stations.select("locationId", F.explode("parameters").alias("parameter"))

@@ -36,7 +36,7 @@ def current_year(facts: DataFrame, as_of: str | dt.date, column: str = "utc") ->
     return out
 
 
-def _hour_groups(facts: DataFrame, hour: Column, hour_name: str) -> DataFrame:
+def hour_groups(facts: DataFrame, hour: Column, hour_name: str) -> DataFrame:
     """Distinct facts with their hour, clustered by ``(locationId, hour, parameter)``."""
     keyed = facts.select(*FACT_COLUMNS, hour.alias(hour_name))
     key = ("locationId", hour_name, "parameter")
@@ -56,7 +56,7 @@ def hourly_means(facts: DataFrame, hour: Column | None = None, hour_name: str =
     counts distinct facts, null values included.
     """
     hour = utc_hour("utc") if hour is None else hour
-    grouped = _hour_groups(facts, hour, hour_name).groupBy("locationId", hour_name, "parameter")
+    grouped = hour_groups(facts, hour, hour_name).groupBy("locationId", hour_name, "parameter")
     out = grouped.agg(F.avg("value").alias("mean"), F.count(F.lit(1)).alias("n_readings"))
     if rounded:
         out = out.withColumn("mean", round_mean(F.col("mean")))

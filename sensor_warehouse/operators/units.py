@@ -12,7 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensor_warehouse.functions.timeparse import parse_instant
+from sensor_warehouse.functions.rounding import round_mean
+from sensor_warehouse.functions.timeparse import parse_instant, utc_hour
+from sensor_warehouse.operators.facts import parse_stored, valid
+from sensor_warehouse.operators.hourly import HOUR_KEY, hour_groups
 
 SENTINEL = -999.0
 
@@ -34,6 +37,28 @@ CONVERSIONS = (
 )
 
 
+# Units written in another way or on another scale, and the common unit.
+COMMON_UNITS = {"f": "c", "mb": "hpa", "ug/m3": "µg/m³"}
+
+
+def hourly_average_normalized(readings: DataFrame, sensors: DataFrame) -> DataFrame:
+    """Hourly means of the stored facts, Fahrenheit turned into Celsius.
+
+    A series' unit is the newest one that ``sensors`` lists.  Both means are taken in one pass, so
+    the unit joins the hourly means and not every reading.
+    """
+    celsius = F.when(F.col("value") == SENTINEL, F.col("value")).otherwise((F.col("value") - 32) * 5 / 9)
+    hours = hour_groups(valid(parse_stored(readings)), utc_hour("utc"), "utc_timestamp").groupBy(*HOUR_KEY).agg(
+        F.avg("value").alias("mean"), F.avg(celsius).alias("celsius"), F.count("*").alias("n_readings"))
+    listed = sensors.where("unit IS NOT NULL").groupBy("locationId", "parameter").agg(
+        F.max_by(F.lower("unit"), F.struct("listed_on", "entry_id")).alias("unit"))
+    common = F.create_map(*[F.lit(x) for pair in COMMON_UNITS.items() for x in pair])
+    mean = F.when(F.col("unit") == "f", F.col("celsius")).otherwise(F.col("mean"))
+    return hours.join(listed, ["locationId", "parameter"], "left").select(
+        *HOUR_KEY, F.coalesce(common[F.col("unit")], "unit").alias("unit"), round_mean(mean).alias("hourly_avg_value"),
+        "n_readings")
+
+
 def conversion_table(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(list(CONVERSIONS),
                                  "_param string, _unit string, canonical_unit string, _scale double, _offset double")

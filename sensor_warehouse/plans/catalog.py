@@ -11,7 +11,7 @@ from sensor_warehouse.operators import catalog as cat
 from sensor_warehouse.plans.sqlparts import (
     CATALOG_PAIRS, KNOWN_PARAMETERS_SQL, VALID_PAIRS, days, path_date, path_parameter, path_station,
 )
-from sensor_warehouse.session import ensure_utc
+from sensor_warehouse.session import ensure_utc, scratch_folder
 from sensor_warehouse.sources.tables import read_table
 
 API_BASE = "https://api.airdata.invalid/v2/measurements"
@@ -45,6 +45,30 @@ SELECT locationId, NULL, 'empty_list', 0 FROM stations WHERE len(parameters) = 0
 """
 
 
+def catalog_refresh(spark: SparkSession, tables: str, folder: str | None = None) -> DataFrame:
+    """Rebuild the catalog from the API's sensor listing; returns what changes.
+
+    The new catalog, one row per station with its parameter list, replaces ``folder``.  Without any
+    listing it is the old one.
+    """
+    old = cat.all_pairs(read_table(spark, tables, "stations"))
+    new = cat.listed_pairs(read_table(spark, tables, "sensors"))
+    new = old if new is None else new
+    (new.groupBy("locationId").agg(F.sort_array(F.collect_set("parameter")).alias("parameters"))
+     .write.mode("overwrite").parquet(folder or scratch_folder(spark, "catalog")))
+    return cat.catalog_changes(old, new)
+
+
+CATALOG_REFRESH_SQL = f"""
+WITH o AS ({CATALOG_PAIRS}),
+n AS (SELECT DISTINCT locationId, parameter FROM sensors
+      WHERE listed_on = (SELECT max(listed_on) FROM sensors) AND parameter IN {KNOWN_PARAMETERS_SQL})
+SELECT *, 'kept' AS change FROM (SELECT * FROM o INTERSECT SELECT * FROM n)
+UNION ALL SELECT *, 'removed' FROM (SELECT * FROM o EXCEPT SELECT * FROM n)
+UNION ALL SELECT *, 'added' FROM (SELECT * FROM n EXCEPT SELECT * FROM o)
+"""
+
+
 def catalog_semi_join(spark: SparkSession, tables: str) -> DataFrame:
     """Staged records whose file path names a catalogued pair."""
     ensure_utc(spark)

@@ -9,7 +9,7 @@ from collections import Counter
 import duckdb
 import pandas as pd
 
-TABLES = ("stations", "measurements", "readings", "responses", "runs")
+TABLES = ("stations", "measurements", "readings", "responses", "runs", "sensors")
 
 
 def _norm(v, places: int):
