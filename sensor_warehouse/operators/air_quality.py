@@ -111,7 +111,8 @@ def reference_station_check(readings: DataFrame, city: DataFrame) -> DataFrame:
 
     compared = both.groupBy("locationId").agg(
         F.count("*").alias("n_hours"), F.avg(F.col("mean") - F.col("reference")).alias("mean_difference"),
-        F.when(varies("mean") & varies("reference"), F.corr("mean", "reference")).alias("correlation"))
+        F.when(varies("mean") & varies("reference"), F.try_divide(  # corr() fails where a side is constant
+            F.covar_pop("mean", "reference"), F.stddev_pop("mean") * F.stddev_pop("reference"))).alias("correlation"))
     return (others.select("locationId").join(nearest, "locationId", "left").join(compared, "locationId", "left")
             .select("locationId", "reference_id", "distance_km", F.coalesce("n_hours", F.lit(0)).alias("n_hours"),
                     "mean_difference", "correlation"))
