@@ -1,9 +1,9 @@
 """Licences named in text, by a positional index of rare words.
 
 The index holds, for each word of the licence templates, the templates and positions at which it
-stands.  A file is looked up by its rarest licence words, as counted over all files.  If enough of
-them stand as far from each other as in a template, and the template's key phrase is there word for
-word, the file has that licence.
+stands.  Where a template's key phrase is in a file word for word, the file is looked up by the
+rarest of that template's words that it holds, as counted over all files.  If enough of them stand
+as far from each other as in the template, the file has that licence.
 """
 
 from __future__ import annotations
@@ -38,7 +38,7 @@ TEMPLATES = (
 )
 #: Phrases that name a licence by themselves, and their labels.
 PHRASES = (("under the mit license", "mit"), ("apache license version 2", "apache-2"), ("cc by nc", "cc-by-nc"))
-#: Rarest licence words that a file is looked up by, and the share that must agree on a position.
+#: Rarest words of a template that a file is looked up by, and the share that must agree on a position.
 LOOKED_UP, AGREED = 6, 0.5
 _NOT_WORD = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 VOCABULARY = sorted({word for _, notice, _ in TEMPLATES for word in notice.split()})
@@ -86,22 +86,28 @@ def find_licences(docs: DataFrame) -> DataFrame:
     places = F.array(*[F.when(F.contains("line", F.lit(f" {p} ")), _phrase_places(F.col("line"), p)).otherwise(no_places)
                        for p, _ in PHRASES])
     keyed = F.array_compact(F.array(*[F.when(F.contains("line", F.lit(f" {key} ")), i) for i, (_, _, key) in enumerate(TEMPLATES)]))
-    rarest = F.slice(F.array_sort(F.transform(F.array_intersect("words", F.array(*map(F.lit, VOCABULARY))), lambda w: F.struct(
-        F.element_at(rarity, w).alias("n"), w.alias("word")))), 1, LOOKED_UP)["word"]
-    hits = F.filter(F.transform("words", lambda w, i: F.when(F.array_contains("rarest", w), F.struct(
+    notices = F.array(*[F.array(*map(F.lit, sorted(set(notice.split())))) for _, notice, _ in TEMPLATES])
+
+    def rarest(template: Column) -> Column:
+        held = F.array_intersect(F.element_at(notices, template + 1), F.col("words"))
+        return F.slice(F.array_sort(F.transform(held, lambda w: F.struct(F.element_at(rarity, w).alias("n"), w.alias("word")))), 1, LOOKED_UP)["word"]
+
+    asked = F.transform("keyed", lambda i: F.struct(i.alias("template"), rarest(i).alias("words")))
+    hits = F.filter(F.transform("words", lambda w, i: F.when(F.array_contains(F.flatten("asked.words"), w), F.struct(
         w.alias("word"), i.alias("at")))), lambda hit: hit.isNotNull())
-    read = stored(spread.select("doc_id", F.size("words").cast("long").alias("n_words"), "words", F.when(marked, line).alias("line"),
-                                F.when(marked, rarest).alias("rarest"))
-                  .select("doc_id", "n_words", places.alias("places"), F.size("rarest").alias("asked"), keyed.alias("keyed"),
-                          F.when(F.size(keyed) > 0, hits).alias("hits")), "licence-words")
+    read = stored(spread.select("doc_id", F.size("words").cast("long").alias("n_words"), "words", F.when(marked, line).alias("line"))
+                  .select("doc_id", "n_words", "words", places.alias("places"), keyed.alias("keyed"))
+                  .select("doc_id", "n_words", "words", "places", F.when(F.size("keyed") > 0, asked).alias("asked"))
+                  .select("doc_id", "n_words", "places", "asked", F.when(F.col("asked").isNotNull(), hits).alias("hits")), "licence-words")
     postings = F.create_map(*[x for w in VOCABULARY for x in (F.lit(w), F.array(*[
         F.struct(F.lit(i).alias("template"), F.lit(at).alias("at"))
         for i, (_, notice, _) in enumerate(TEMPLATES) for at, other in enumerate(notice.split()) if other == w]))])
-    votes = (read.select("doc_id", "asked", "keyed", F.explode("hits").alias("hit"))
-             .select("doc_id", "asked", "keyed", "hit", F.explode(F.element_at(postings, F.col("hit.word"))).alias("posting"))
-             .where(F.array_contains("keyed", F.col("posting.template")))
+    words = F.get(F.filter("asked", lambda a: a["template"] == F.col("posting.template")), F.lit(0))["words"]
+    votes = (read.select("doc_id", "asked", F.explode("hits").alias("hit"))
+             .select("doc_id", "asked", "hit", F.explode(F.element_at(postings, F.col("hit.word"))).alias("posting"))
+             .select("doc_id", "hit", "posting", words.alias("words")).where(F.array_contains("words", F.col("hit.word")))
              .groupBy("doc_id", "posting.template", (F.col("hit.at") - F.col("posting.at")).alias("shift"))
-             .agg((F.count("*") / F.max("asked")).alias("agreed")).where(F.col("agreed") >= AGREED))
+             .agg((F.size(F.collect_set("hit.word")) / F.max(F.size("words"))).alias("agreed")).where(F.col("agreed") >= AGREED))
     names = F.array(*[F.lit(label) for label, _, _ in TEMPLATES])
     matched = votes.groupBy(F.col("doc_id").alias("_id")).agg(
         F.collect_set(F.element_at(names, F.col("template") + 1)).alias("more"), F.max("agreed").alias("agreed"))
