@@ -16,6 +16,15 @@ from pyspark.sql import functions as F
 from sensor_warehouse.llm.tables import stored
 from sensor_warehouse.sources.tables import read_table
 
+
+
+def _gnu_headers(label: str, name: str, version: str) -> list[tuple[str, str, str]]:
+    """Headers of source files under a GNU licence, with and without the choice of later versions."""
+    begin, by = "you can redistribute it and or modify it under the terms of the", "as published by the free software foundation"
+    return [(label, f"{begin} {name} {by} {which} {version} of the license", f"{name} {by} {which} {version} of the license")
+            for which in ("either version", "version")]
+
+
 #: Label, notice and key phrase of each licence, in lower-case words.
 TEMPLATES = (
     ("mit", "released under the mit license", "mit license"),
@@ -35,6 +44,20 @@ TEMPLATES = (
     ("cc-by", "licensed under cc by 4 0", "cc by 4 0"),
     ("cc-by-sa", "licensed under cc by sa 4 0", "cc by sa"),
     ("cc-by-nc", "licensed under cc by nc 4 0", "cc by nc"),
+    *_gnu_headers("gpl-2", "gnu general public license", "2"),
+    *_gnu_headers("gpl-3", "gnu general public license", "3"),
+    *_gnu_headers("lgpl-2", "gnu library general public license", "2"),
+    *_gnu_headers("lgpl-2.1", "gnu lesser general public license", "2 1"),
+    *_gnu_headers("lgpl-3", "gnu lesser general public license", "3"),
+    *_gnu_headers("agpl-3", "gnu affero general public license", "3"),
+    ("lgpl-2.1", "licensed under the gnu lesser general public license version 2 1", "gnu lesser general public license version 2 1"),
+    *(("cc-by", f"licensed under cc by {version}", f"cc by {version}") for version in ("1 0", "2 0", "2 5", "3 0")),
+    *(("cc-by", f"licensed under a creative commons attribution {version}", f"creative commons attribution {version}")
+      for version in ("1 0", "2 0", "2 5", "3 0", "4 0")),
+    ("cc-by-sa", "licensed under a creative commons attribution sharealike", "creative commons attribution sharealike"),
+    ("cc-by-sa", "licensed under a creative commons attribution share alike", "creative commons attribution share alike"),
+    ("cc-by-nc", "licensed under a creative commons attribution noncommercial", "creative commons attribution noncommercial"),
+    ("cc-by-nc", "licensed under a creative commons attribution non commercial", "creative commons attribution non commercial"),
 )
 #: Phrases that name a licence by themselves, and their labels.
 PHRASES = (("under the mit license", "mit"), ("apache license version 2", "apache-2"), ("cc by nc", "cc-by-nc"))
@@ -43,7 +66,7 @@ LOOKED_UP, AGREED = 6, 0.5
 _NOT_WORD = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 VOCABULARY = sorted({word for _, notice, _ in TEMPLATES for word in notice.split()})
 #: Every key phrase and every phrase of PHRASES has one of these words.
-MARKERS = ("license", "cc", "software", "redistribution", "fee")
+MARKERS = ("license", "cc", "software", "redistribution", "fee", "commons")
 
 
 def words_of(text: Column) -> Column:
