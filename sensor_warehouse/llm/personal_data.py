@@ -60,11 +60,15 @@ _NAME = r"[A-Za-z0-9_%+-]+"
 _SPOKEN_ADDRESS = re.compile(
     rf"(?<![\w.]){_NAME}(?:(?:\.|\s+{_DOT}\s+){_NAME})*(?:\s+{_AT}\s+|@)[A-Za-z0-9-]+(?:(?:\.|\s+{_DOT}\s+)[A-Za-z0-9-]+)+", re.I)
 _SPOKEN_SIGN = re.compile(rf"\s+(?:(?P<at>{_AT})|{_DOT})\s+", re.I)
+# The linear-time matcher knows only ASCII blanks by \s, and no dotless or dotted i as forms of i.
+_BLANK = r"[\s\x0B\x1C-\x1F\x{85}\pZ]"
+_BETWEEN = rf"(?:{_BLANK}|[,-]){{1,2}}"
 #: Texts without any of these hold neither an identifier nor a disguise.  Read by a linear-time matcher.
 _HINTS = "|".join((
     r"@|\+[0-9]|[0-9]\.[0-9]+\.[0-9]|[0-9](?:[ -]?[0-9]){13}", _ODD.pattern,
-    rf"(?:^|[^\pL])(?:{_DIGIT_WORD})[\s,-]{{1,2}}(?:{_DIGIT_WORD})(?:$|[^\pL\pN_])",
-    rf"[\[({{<]\s*(?:{_AT}|{_DOT}|\.)\s*[\])}}>]", rf"\s{_DOT}\s"))
+    rf"(?:^|[^\pL])(?:(?:{_DIGIT_WORD}){_BETWEEN}{_SPOKEN}|{_SPOKEN}{_BETWEEN}(?:{_DIGIT_WORD}))(?:$|[^\pL\pN_])",
+    rf"[\[({{<]{_BLANK}*(?:{_AT}|{_DOT}|\.){_BLANK}*[\])}}>]", rf"{_BLANK}{_DOT}{_BLANK}",
+    rf"{_BLANK}{_AT}{_BLANK}+[A-Za-z0-9-]+\.[A-Za-z0-9-]", "[ıİ]"))
 
 
 def _luhn(digits: str) -> bool:
