@@ -37,16 +37,21 @@ BLOCKS = frozenset("""address article aside blockquote body caption center dd de
 figure footer form h1 h2 h3 h4 h5 h6 header hr html li main menu nav ol p pre section summary table tr ul""".split())
 PROSE = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre li dt dd tr figcaption article main body html".split())
 DROPPED = frozenset("head nav aside footer form button dialog menu".split())
-#: Words in class, id or role that name parts beside the main text.
+#: Names in class, id or role of parts beside the main text.
 BESIDE = frozenset("""ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment comments
 complementary consent contentinfo cookie cookies disclaimer footer masthead menu modal nav navbar navigation newsletter notice
 popup promo promotion related replies search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget""".split())
+#: Words that may stand next to those in one name, as in ``site-footer`` or ``comment-list``.
+PLACES = frozenset("""area bar block bottom box button buttons container form global inner item items links list main outer page
+post posts primary secondary section site slot top unit wrap wrapper""".split())
 
 
 @dataclass
 class Element:
     tag: str
     start: int
+    gone: bool
+    beside: bool
     dropped: bool
     main: int
     subtree: int = -1
@@ -61,13 +66,23 @@ class Page:
     subtrees: list[int] = field(default_factory=list)
 
 
-def _is_beside(tag: str, attributes: str, main: int) -> bool:
+def _is_gone(tag: str, attributes: str, main: int) -> bool:
+    """Whether an element is template by its tag, or hidden."""
     if tag in DROPPED or tag == "header" and main < 2:
         return True
-    if not attributes or tag in ("html", "body"):
+    return tag not in ("html", "body") and bool(attributes) and bool(_HIDDEN.search(attributes))
+
+
+def _is_beside(tag: str, attributes: str) -> bool:
+    """Whether a whole name of an element, not just a part as in ``has-sidebar``, tells that it is
+    beside the main text."""
+    if not attributes or tag in ("html", "body", "main", "article"):
         return False
-    names = " ".join("".join(m) for m in _NAMES.findall(attributes)).lower()
-    return not BESIDE.isdisjoint(_WORD.findall(names)) or bool(_HIDDEN.search(attributes))
+    for name in " ".join("".join(m) for m in _NAMES.findall(attributes)).lower().split():
+        parts = set(_WORD.findall(name))
+        if not BESIDE.isdisjoint(parts) and parts <= BESIDE | PLACES:
+            return True
+    return False
 
 
 def _hash(source: str) -> int:
@@ -79,7 +94,7 @@ def _hash(source: str) -> int:
 
 def read_page(source: str) -> Page:
     """Split a page into blocks and note the subtrees that hold each."""
-    page, opened, parts, at = Page(), [Element("", 0, False, 0)], [], 0
+    page, opened, parts, at = Page(), [Element("", 0, False, False, False, 0)], [], 0
 
     def close_block() -> None:
         text = " ".join(html.unescape("".join(parts)).split()) if parts else ""
@@ -110,8 +125,12 @@ def read_page(source: str) -> Page:
                 del opened[depth:]
         elif tag not in VOID:
             above = opened[-1]
+            gone, beside = above.gone or _is_gone(tag, m["attributes"], above.main), _is_beside(tag, m["attributes"])
             main = max(above.main, {"article": 2, "main": 1}.get(tag, 0))
-            element = Element(tag, m.start(), above.dropped or _is_beside(tag, m["attributes"], above.main), main)
+            if tag == "article" and above.beside:  # a comment or teaser, unless the page has no other article
+                main = min(above.main, 1)
+            dropped = gone or tag not in ("main", "article") and (above.dropped or beside)
+            element = Element(tag, m.start(), gone, above.beside or beside, dropped, main)
             if tag in BLOCKS and not element.dropped and tag not in (PROSE if main == 2 else ("html", "body", "main")):
                 element.subtree = len(page.subtrees)
                 page.subtrees.append(0)
