@@ -46,13 +46,17 @@ def summaries(rows: np.ndarray, segments: int) -> np.ndarray:
 
 
 def block_top(queries: np.ndarray, query_ids: np.ndarray, rows: np.ndarray, ids: np.ndarray, top: int = TOP):
-    """Best ``top`` rows of one block for each query: query index, row id, score."""
+    """Best ``top`` ids of one block for each query: query index, row id, score.
+
+    Of rows that share an id only the best takes a place.
+    """
     exact = float(np.abs(queries).max(initial=0)) * float(np.abs(rows).max(initial=0)) * max(1, rows.shape[1]) < 2 ** 53
     kind = np.float64 if exact else np.int64
     left, right = queries.astype(kind), rows.astype(kind)
     levels = [(summaries(queries, s), summaries(rows, s)) for s in RESOLUTIONS]
     best = [(np.zeros(0, np.int64), np.zeros(0, np.int64))] * len(queries)
     floor = np.full(len(queries), -np.inf)
+    repeated = len(np.unique(ids)) < len(ids)
     for at in range(0, len(rows), STEP):
         part = slice(at, at + STEP)
         (coarse, candidates), *finer = levels
@@ -70,7 +74,10 @@ def block_top(queries: np.ndarray, query_ids: np.ndarray, rows: np.ndarray, ids:
         for i in np.flatnonzero(np.diff(bounds)):
             new = slice(bounds[i], bounds[i + 1])
             found, scores = np.append(best[i][0], c[new]), np.append(best[i][1], score[new])
-            order = np.lexsort((found, -scores))[:top]
+            order = np.lexsort((found, -scores))
+            if repeated:
+                order = order[np.sort(np.unique(found[order], return_index=True)[1])]
+            order = order[:top]
             best[i] = found[order], scores[order]
             if len(order) == top:
                 floor[i] = scores[order[-1]]
