@@ -4,8 +4,9 @@ All letter pairs (bigrams) are ranked from rare to common.  One edit destroys at
 neighbouring pairs, so of a word's three rarest pairs two that don't overlap can be chosen, its
 pivots, of which one must survive in every near word.  Of two near words, the one whose prefix
 (its pairs up to the third rarest) ends earlier in the ranking has a surviving pivot in the prefix
-of the other.  The join of pivots with prefixes therefore finds every near pair; how far a pair may
-have moved follows from the lengths of the two words, so place and length are part of the join key.
+of the other.  The join of pivots with prefixes therefore finds every near pair.  The edit lies on
+one side of the surviving pair, so the other side is equal and fixes the pair's place; it is the
+join key.
 """
 
 from __future__ import annotations
@@ -18,8 +19,6 @@ from sensor_warehouse.sources.tables import read_table
 
 #: One in so many runs of letters loses a letter.
 SLIPS = 199
-#: (change in length, change in place) of a pair that survives a replaced, inserted or deleted letter.
-SHIFTS = [(0, 0), (1, 0), (1, 1), (-1, 0), (-1, -1)]
 CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
@@ -83,23 +82,25 @@ def indexed(words: DataFrame) -> DataFrame:
         "pairs", lambda p: F.struct(p["freq"].alias("freq"), p["pair"].alias("pair")) <= F.col("end")).alias("prefix"))
 
 
+def sides(word: Column, place: Column) -> Column:
+    """The word up to the end of its pair at ``place``, and from the pair on, told apart by a first sign."""
+    return F.array(F.concat(F.lit("<"), F.substring(word, F.lit(1), place + 1)),
+                   F.concat(F.lit(">"), F.substring(word, place, F.length(word))))
+
+
 def near_words(words: DataFrame) -> DataFrame:
     """Every two words (``word``, ``n``; three letters or more) one letter apart, in both orders.
 
     Returns ``word``, ``near`` and ``near_n``.
     """
     index = stored(indexed(words), "letter-pairs")
+    probes = index.select("word", "n", "end", F.explode(pivots(F.col("prefix"))).alias("at"))
     prefixes = index.select(F.col("word").alias("near"), F.col("n").alias("near_n"), F.col("end").alias("near_end"),
-                            F.length("word").alias("length"), F.explode("prefix").alias("at"))
-    shifts = F.array(*[F.struct(F.lit(a).alias("length"), F.lit(b).alias("place")) for a, b in SHIFTS])
-    probes = (index.select("word", "n", "end", F.explode(pivots(F.col("prefix"))).alias("at"))
-              .withColumn("shift", F.explode(shifts)))
-    found = probes.select(
-        "word", "n", "end", F.col("at.pair").alias("pair"), (F.length("word") + F.col("shift.length")).alias("length"),
-        (F.col("at.place") + F.col("shift.place")).alias("place")).join(
-        prefixes.select("near", "near_n", "near_end", "length", F.col("at.pair").alias("pair"), F.col("at.place").alias("place")),
-        ["pair", "length", "place"])
-    near = found.where((F.col("end") <= F.col("near_end")) & (F.levenshtein("word", "near", 1) == 1))
+                            F.explode("prefix").alias("at"))
+    found = (probes.select("word", "n", "end", F.explode(sides(F.col("word"), F.col("at.place"))).alias("side"))
+             .join(prefixes.select("near", "near_n", "near_end", F.explode(sides(F.col("near"), F.col("at.place"))).alias("side")), "side"))
+    near = found.where((F.abs(F.length("word") - F.length("near")) <= 1) & (F.col("end") <= F.col("near_end"))
+                       & (F.levenshtein("word", "near", 1) == 1))
     both = F.array(F.struct("word", "near", "near_n"), F.struct(
         F.col("near").alias("word"), F.col("word").alias("near"), F.col("n").alias("near_n")))
     return near.select(F.explode(both).alias("x")).select("x.*").distinct()
