@@ -70,10 +70,13 @@ ENCODE = """
 SELECT text, flatten(list(ids ORDER BY place)) AS ids FROM occurrences JOIN words USING (word) GROUP BY text
 """
 
+# Sorted first, as the single thread of the database keeps that order.
 DECODE = """
-SELECT text, unhex(string_agg(token, '' ORDER BY place)) AS bytes
-FROM (SELECT text, unnest(ids) AS id, generate_subscripts(ids, 1) AS place FROM encoded) JOIN vocabulary USING (id)
-GROUP BY text
+SELECT (place >> 32)::INTEGER AS text, unhex(string_agg(token, '')) AS bytes
+FROM (SELECT place, token
+      FROM (SELECT text::BIGINT << 32 | generate_subscripts(ids, 1) AS place, unnest(ids) AS id FROM encoded)
+      JOIN vocabulary USING (id) ORDER BY place)
+GROUP BY 1
 """
 
 
