@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensor_warehouse.functions.timeparse import as_date
+from sensor_warehouse.operators import as_of as history
 from sensor_warehouse.operators import dimensions as dm
 from sensor_warehouse.operators import facts as fx
 from sensor_warehouse.operators import hourly
 from sensor_warehouse.plans.publishing import LATEST_SNAPSHOT_SQL
-from sensor_warehouse.plans.sqlparts import STORED_FACTS, parsed, rounded
+from sensor_warehouse.plans.sqlparts import STAGED_FACTS, STORED_FACTS, parsed, rounded
 from sensor_warehouse.session import ensure_utc, scratch_folder
 from sensor_warehouse.sources.tables import read_table
 
@@ -70,6 +71,26 @@ FROM ({STORED_FACTS}) f LEFT JOIN c ON f.locationId = c.locationId LEFT JOIN p O
 """
 
 
+def star_join_as_of(spark: SparkSession, tables: str) -> DataFrame:
+    """Every fact with the place and unit valid at its time, so that moved stations keep their history."""
+    return history.star_join_as_of(read_table(spark, tables, "readings"), read_table(spark, tables, "measurements"))
+
+
+STAR_JOIN_AS_OF_SQL = f"""
+WITH f AS ({STORED_FACTS} UNION {STAGED_FACTS}),
+r AS (SELECT locationId, parameter, {parsed('date.utc')} AS utc, coalesce(city, location) AS city,
+             coordinates.latitude AS latitude, coordinates.longitude AS longitude, unit FROM measurements
+      WHERE locationId IS NOT NULL AND parameter IS NOT NULL AND {parsed('date.utc')} IS NOT NULL),
+p AS (SELECT locationId, utc, city, latitude, longitude FROM r
+      QUALIFY row_number() OVER (PARTITION BY locationId, utc ORDER BY city DESC NULLS LAST, latitude DESC NULLS LAST,
+                                 longitude DESC NULLS LAST) = 1),
+u AS (SELECT locationId, parameter, utc, max(unit) AS unit FROM r GROUP BY 1, 2, 3)
+SELECT f.locationId, f.utc, f.parameter, f.value, p.city, p.latitude, p.longitude, u.unit
+FROM f ASOF LEFT JOIN p ON f.locationId = p.locationId AND f.utc >= p.utc
+ASOF LEFT JOIN u ON f.locationId = u.locationId AND f.parameter = u.parameter AND f.utc >= u.utc
+"""
+
+
 def city_trend(spark: SparkSession, tables: str, as_of: str | dt.date = "2024-03-10",
                grain: str = "day") -> DataFrame:
     """Daily mean of the published hourly means per city and parameter."""
