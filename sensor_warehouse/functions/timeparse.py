@@ -49,15 +49,20 @@ def year_bounds(as_of: str | dt.date) -> tuple[dt.datetime, dt.datetime]:
     return dt.datetime(year, 1, 1), dt.datetime(year + 1, 1, 1)
 
 
-def text_near_year(text: Column | str, as_of: str | dt.date, days: int = 1) -> Column:
-    """Range on ISO-8601 text that holds every instant of the year, whatever its offset.
+def text_in_days(text: Column | str, start: dt.date, end: dt.date, margin: int = 1) -> Column:
+    """Range on ISO-8601 text that holds every instant of the days ``start`` to ``end``, whatever its offset.
 
-    It is a comparison of the stored text, so scans can skip other years.
+    It is a comparison of the stored text, so scans can skip other days.
     """
-    lo, hi = year_bounds(as_of)
-    margin = dt.timedelta(days=days)
     col = F.col(text) if isinstance(text, str) else text
-    return (col >= (lo - margin).date().isoformat()) & (col < (hi + margin).date().isoformat())
+    return ((col >= (start - dt.timedelta(days=margin)).isoformat())
+            & (col < (end + dt.timedelta(days=margin + 1)).isoformat()))
+
+
+def text_near_year(text: Column | str, as_of: str | dt.date, days: int = 1) -> Column:
+    """Range on ISO-8601 text that holds every instant of the year, whatever its offset."""
+    lo, hi = year_bounds(as_of)
+    return text_in_days(text, lo.date(), hi.date() - dt.timedelta(days=1), days)
 
 
 def in_year(ts: Column | str, as_of: str | dt.date) -> Column:

@@ -77,6 +77,26 @@ def city_trend(snapshot: DataFrame, city: DataFrame, grain: str = "day") -> Data
     return out.select("city", "parameter", "day", round_mean(F.col("_mean")).alias("avg_value"), "n_stations")
 
 
+def trend_rollup(snapshot: DataFrame, city: DataFrame) -> DataFrame:
+    """Means of published hourly means per city, country and overall, by day, month and year.
+
+    All nine levels come from one table of daily sums per station, a fraction of the snapshot.
+    ``country`` and ``city`` are null where the level leaves them out, and also where unknown.
+    """
+    days = snapshot.groupBy("locationId", "parameter", utc_day("utc_timestamp").alias("day")).agg(
+        F.sum("hourly_avg_value").alias("total"), F.count("hourly_avg_value").alias("hours"))
+    placed = days.join(broadcast_if_small(city.select("locationId", "country", "city")), "locationId", "left")
+    dated = placed.withColumns({"month": F.to_date(F.date_trunc("month", "day")), "year": F.to_date(F.date_trunc("year", "day"))})
+    places, periods = [["country", "city"], ["country"], []], ["day", "month", "year"]
+    levels = [[F.col(c) for c in ("parameter", *place, period)] for place in places for period in periods]
+    grouped = dated.groupingSets(levels, "parameter", "country", "city", "day", "month", "year").agg(
+        F.when(F.grouping("country") == 1, "all").when(F.grouping("city") == 1, "country").otherwise("city").alias("place_level"),
+        F.when(F.grouping("day") == 0, "day").when(F.grouping("month") == 0, "month").otherwise("year").alias("period_level"),
+        (F.sum("total") / F.nullif(F.sum("hours"), F.lit(0))).alias("mean"), F.count_distinct("locationId").alias("n_stations"))
+    return grouped.select("place_level", "country", "city", "period_level", F.coalesce("day", "month", "year").alias("period_start"),
+                          "parameter", round_mean(F.col("mean")).alias("avg_value"), "n_stations")
+
+
 def daily_candidates(measurements: DataFrame) -> DataFrame:
     """Best ranking struct per station and ingest day (``locationId, ingest_date, best``)."""
     m = measurements.where(F.col("locationId").isNotNull())

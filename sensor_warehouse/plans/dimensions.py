@@ -107,6 +107,23 @@ FROM s LEFT JOIN c ON s.locationId = c.locationId GROUP BY 1, 2, 3
 """
 
 
+def trend_rollup(spark: SparkSession, tables: str, as_of: str | dt.date = "2024-03-10") -> DataFrame:
+    """Trends per city, country and overall by day, month and year, for drilling up and down."""
+    ensure_utc(spark)
+    snap = hourly.latest_snapshot(read_table(spark, tables, "readings"), as_of)
+    return dm.trend_rollup(snap, dm.dim_city(read_table(spark, tables, "measurements")))
+
+
+TREND_ROLLUP_SQL = f"""
+WITH s AS (SELECT s.*, c.country, c.city FROM ({LATEST_SNAPSHOT_SQL}) s LEFT JOIN ({DIM_CITY_SQL}) c ON s.locationId = c.locationId)
+SELECT place_level, CASE WHEN place_level <> 'all' THEN country END AS country, CASE WHEN place_level = 'city' THEN city END AS city,
+       period_level, CAST(date_trunc(period_level, utc_timestamp) AS DATE) AS period_start, parameter,
+       {rounded('avg(hourly_avg_value)')} AS avg_value, count(DISTINCT locationId) AS n_stations
+FROM s, (VALUES ('city'), ('country'), ('all')) a(place_level), (VALUES ('day'), ('month'), ('year')) b(period_level)
+GROUP BY 1, 2, 3, 4, 5, 6
+"""
+
+
 def dim_city_merge(spark: SparkSession, tables: str, initial_end: str | dt.date = "2024-03-12",
                    folder: str | None = None) -> DataFrame:
     """Build the station dimension from early ingest days, then merge each later day in order.
