@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from sensor_warehouse.functions.paths import path_ingest_date
 from sensor_warehouse.functions.timeparse import utc_day
 from sensor_warehouse.operators import facts as fx
+from sensor_warehouse.operators.loading import stored_on
 from sensor_warehouse.schemas import FACT_COLUMNS, MEASUREMENT
 
 SENTINEL = -999.0
@@ -81,8 +82,8 @@ def load_reconciliation(measurements: DataFrame, stored_facts: DataFrame) -> Dat
                                   fx.parse_instant(F.col("date.utc")).alias("utc"))
               .where(fx.is_valid_fact()).select("file_path", *FACT_COLUMNS).distinct())
     days = [r["d"] for r in staged.select(utc_day("utc").alias("d")).distinct().collect()]
-    stored_facts = stored_facts.where(utc_day("utc").isin(days)) if days else stored_facts.limit(0)
-    s = stored_facts.select(*[F.col(c).alias(f"_s_{c}") for c in FACT_COLUMNS]).withColumn("_stored", F.lit(1))
+    near = stored_on(stored_facts, days).select(*FACT_COLUMNS).distinct()
+    s = near.select(*[F.col(c).alias(f"_s_{c}") for c in FACT_COLUMNS]).withColumn("_stored", F.lit(1))
     cond = [F.col(c).eqNullSafe(F.col(f"_s_{c}")) for c in FACT_COLUMNS]
     tagged = staged.join(s, cond, "left")
     counts = tagged.groupBy("file_path").agg(F.count(F.lit(1)).alias("n_staged"),

@@ -12,13 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensor_warehouse.operators import catalog as cat
-from sensor_warehouse.operators import facts as fx
 from sensor_warehouse.plans import fetching, jobs
 from sensor_warehouse.plans.catalog import API_BASE
 from sensor_warehouse.plans.loading import load_batch
 from sensor_warehouse.plans.sqlparts import CATALOG_PAIRS, CLASSIFIED_REPLIES, STORED_FACTS, parsed, rounded
 from sensor_warehouse.session import scratch_folder
 from sensor_warehouse.sources import fs, staging
+from sensor_warehouse.sources.quarantine import write_quarantine
 from sensor_warehouse.sources.tables import read_table
 
 
@@ -37,10 +37,14 @@ def fetch_days(spark: SparkSession, tables: str, start: str | dt.date, end: str
 
 def load_staged(spark: SparkSession, tables: str, start: str | dt.date, end: str | dt.date, staged: str,
                 table: str) -> DataFrame:
-    """Load the days of the folder ``staged`` into the fact table; returns the rows appended."""
-    records = staging.read_staged(spark, staged, start, end).drop("ingest_date")
-    stored = fx.valid(fx.parse_stored(read_table(spark, tables, "readings")))
-    return load_batch(spark, records, read_table(spark, tables, "stations"), stored, start, end, table, f"{table}-rejects")
+    """Load the days of the folder ``staged`` into the fact table; returns the rows appended.
+
+    Lines that are no valid JSON go to ``{table}-rejects-files`` with their file and text.
+    """
+    records, corrupt = staging.split_corrupt(staging.read_staged(spark, staged, start, end, keep_corrupt=True))
+    write_quarantine(corrupt, f"{table}-rejects-files", start, end)
+    return load_batch(spark, records.drop("ingest_date"), read_table(spark, tables, "stations"),
+                      read_table(spark, tables, "readings"), start, end, table, f"{table}-rejects")
 
 
 def full_chain_run(spark: SparkSession, tables: str, start: str | dt.date = "2024-03-20",

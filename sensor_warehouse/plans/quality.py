@@ -81,8 +81,7 @@ FROM g GROUP BY 1, 2, 3 HAVING sum(c) > count(*)
 def load_reconciliation(spark: SparkSession, tables: str) -> DataFrame:
     """Per staged file: distinct valid facts and how many the fact table already holds."""
     ensure_utc(spark)
-    stored = fx.valid_stored_facts(read_table(spark, tables, "readings"))
-    return qa.load_reconciliation(read_table(spark, tables, "measurements"), stored)
+    return qa.load_reconciliation(read_table(spark, tables, "measurements"), read_table(spark, tables, "readings"))
 
 
 LOAD_RECONCILIATION_SQL = f"""

@@ -20,7 +20,7 @@ import datetime as dt
 import itertools
 import time
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -77,15 +77,15 @@ def _count_results(body: str | None) -> int:
 def fetch_request(row: dict, transport: Transport, *, page_size: int = PAGE_SIZE, max_attempts: int = 4,
                   backoff: tuple[float, ...] = BACKOFF_SECONDS,
                   pace_seconds: float = 1.0, sleep: Callable[[float], None] = time.sleep,
-                  clock: Callable[[], dt.datetime] | None = None) -> list[dict]:
-    """All attempts of one request: pages in order, each retried until 200 or attempts run out.
+                  clock: Callable[[], dt.datetime] | None = None) -> Iterator[dict]:
+    """All attempts of one request as they end: pages in order, each retried until 200 or attempts run out.
 
-    Pages follow until one is not full, however many there are.
+    Pages follow until one is not full or equals the one before it, as from an API that has no pages.
     """
     now = clock or (lambda: dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
     first = row.get("first_attempt")
     first_attempt = 1 if first is None or pd.isna(first) else int(first)
-    out: list[dict] = []
+    last = None
     for page in itertools.count(1):
         url = f"{row['url']}&page={page}"
         waited = 0.0
@@ -96,10 +96,10 @@ def fetch_request(row: dict, transport: Transport, *, page_size: int = PAGE_SIZE
                 status, body = transport(row, url)
             except Exception as exc:  # a failed connection is a failed attempt, not a failed task
                 status, body = None, f"{type(exc).__name__}: {exc}"
-            out.append({"response_id": uuid.uuid4().int >> 65, "locationId": row["locationId"],
-                        "parameter": row["parameter"], "ingest_date": row["ingest_date"], "page": page,
-                        "attempt": first_attempt + i, "status": status, "fetched_at": now(), "url": url,
-                        "body": body, "waited_seconds": waited})
+            yield {"response_id": uuid.uuid4().int >> 65, "locationId": row["locationId"],
+                   "parameter": row["parameter"], "ingest_date": row["ingest_date"], "page": page,
+                   "attempt": first_attempt + i, "status": status, "fetched_at": now(), "url": url,
+                   "body": body, "waited_seconds": waited}
             if status == 200:
                 page_ok = True
                 n_results = _count_results(body)
@@ -109,21 +109,19 @@ def fetch_request(row: dict, transport: Transport, *, page_size: int = PAGE_SIZE
                 delay = backoff[min(i, len(backoff) - 1)]
                 sleep(delay)
                 waited = delay
-        if not page_ok or n_results < page_size:
+        if not page_ok or n_results < page_size or body == last:
             break
-    return out
+        last = body
 
 
-def fetch_all(records: list[dict], transport: Transport, group_size: int = 3, group_pause: float = 6.0,
-              **options) -> list[dict]:
+def fetch_all(records: Iterable[dict], transport: Transport, group_size: int = 3, group_pause: float = 6.0,
+              **options) -> Iterator[dict]:
     """Fetch requests one after another, pausing after every ``group_size`` requests."""
     pause = options.get("sleep", time.sleep)
-    rows: list[dict] = []
     for i, rec in enumerate(records, start=1):
-        rows.extend(fetch_request(rec, transport, **options))
+        yield from fetch_request(rec, transport, **options)
         if group_size and i % group_size == 0:
             pause(group_pause)
-    return rows
 
 
 def fetch(requests: DataFrame, transport_factory: Callable[[], Transport] = http_transport,
@@ -143,9 +141,10 @@ def fetch(requests: DataFrame, transport_factory: Callable[[], Transport] = http
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         transport = transport_factory()
-        for batch in batches:
-            rows = fetch_all(batch.to_dict("records"), transport, group_size, group_pause, **options)
-            frame = pd.DataFrame(rows, columns=FETCHED.fieldNames())
+        records = (record for batch in batches for record in batch.to_dict("records"))
+        # Each reply is handed on at once, so a task holds one at a time.
+        for reply in fetch_all(records, transport, group_size, group_pause, **options):
+            frame = pd.DataFrame([reply], columns=FETCHED.fieldNames())
             yield frame.astype({"response_id": "Int64", "locationId": "Int64", "page": "Int32",
                                 "attempt": "Int32", "status": "Int32"})
 

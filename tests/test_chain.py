@@ -77,3 +77,15 @@ def test_staged_days_without_records_are_emptied(spark):
     staging.write_staged(rows, folder)
     staging.clear_other_days(rows, rows.where(F.col("ingest_date") == "2024-03-04"), folder, "json", "2024-03-01", "2024-03-09")
     assert [str(r.ingest_date) for r in staging.read_staged(spark, folder).collect()] == ["2024-03-04"]
+
+
+def test_corrupt_staged_lines_reach_the_quarantine(spark, sf001, tmp_path):
+    day = tmp_path / "staged" / "ingest_date=2024-03-20"
+    day.mkdir(parents=True)
+    # A line cut off on purpose.
+    (day / "part-0.json").write_text('{"file_path": "2024/03/20/8051/pm25.json", "locationId": 80\n')
+    for _ in range(2):
+        loaded = chain.load_staged(spark, sf001, "2024-03-19", "2024-03-21", f"{tmp_path}/staged", f"{tmp_path}/facts")
+        assert loaded.count() == 0
+        rows = spark.read.parquet(f"{tmp_path}/facts-rejects-files").collect()
+        assert [(r.reason, str(r.ingest_date)) for r in rows] == [("corrupt_json", "2024-03-20")] and "8051" in rows[0].record

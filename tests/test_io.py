@@ -7,11 +7,11 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from sensor_warehouse.plans.publishing import embedded_jdbc
 from sensor_warehouse.schemas import SNAPSHOT, STAGED
 from sensor_warehouse.session import local_path, scratch_folder
 from sensor_warehouse.sources import fs, publish, staging, warehouse
 from tests.compare import assert_same_rows, rows_of_records
+from tests.database import embedded_jdbc
 
 LONG_NAME = "Ward Monitoring Site " * 15
 
@@ -120,12 +120,23 @@ def test_csv_overwrite_single_file_and_empty_header(spark):
 
 
 def test_jdbc_replace_keeps_one_copy(spark):
-    jdbc = embedded_jdbc(local_path(scratch_folder(spark, "t-derby")))
+    jdbc = embedded_jdbc(spark)
     rows = [(1, dt.datetime(2024, 1, 1, 0), "pm25", 1.5), (2, dt.datetime(2024, 1, 1, 1), "pm10", None)]
     for n in (2, 1):
         publish.write_jdbc(_snapshot(spark, rows * n), jdbc["url"], "latest", jdbc["properties"])
     back = publish.read_jdbc(spark, jdbc["url"], "latest", jdbc["properties"])
     assert sorted((r.locationId, r.hourly_avg_value) for r in back.collect()) == [(1, 1.5), (2, None)]
+    assert back.rdd.getNumPartitions() > 1
+
+
+def test_failed_publish_leaves_the_old_rows(spark):
+    jdbc = embedded_jdbc(spark)
+    write = lambda rows: publish.write_jdbc(rows, jdbc["url"], "latest", jdbc["properties"])
+    write(_snapshot(spark, [(1, dt.datetime(2024, 1, 1, 0), "pm25", 1.5)]))
+    with pytest.raises(Exception):
+        write(_snapshot(spark, [(2, dt.datetime(2024, 1, 1, 0), "pm25", 1.5)]).withColumn("unknown", F.lit(1)))
+    back = publish.read_jdbc(spark, jdbc["url"], "latest", jdbc["properties"])
+    assert [r.locationId for r in back.collect()] == [1]
 
 
 def test_truncated_file_is_rejected_with_its_path(spark):
@@ -148,7 +159,7 @@ def test_publish_latest_writes_identical_targets(spark, sf001):
     from sensor_warehouse.plans import publishing
 
     a, b = scratch_folder(spark, "t-pub-a"), scratch_folder(spark, "t-pub-b")
-    jdbc = embedded_jdbc(local_path(scratch_folder(spark, "t-pub-db")))
+    jdbc = embedded_jdbc(spark)
     published = publishing.publish_latest(spark, sf001, csv_folders=[a, b], jdbc=jdbc)
     want = sorted(map(tuple, published.collect()))
     assert want

@@ -17,10 +17,10 @@ DAY = dt.date(2024, 3, 20)
 def test_all_pages_of_a_long_request_are_fetched():
     def transport(row, url):
         page = int(url.rsplit("=", 1)[1])
-        return 200, json.dumps({"results": [{}] * (2 if page < 15 else 1)})
+        return 200, json.dumps({"results": [{"value": page}] * (2 if page < 15 else 1)})
 
     row = {"locationId": 1, "parameter": "pm25", "ingest_date": DAY, "url": "http://x/?a=1"}
-    got = rest.fetch_request(row, transport, page_size=2, sleep=lambda s: None)
+    got = list(rest.fetch_request(row, transport, page_size=2, sleep=lambda s: None))
     assert [r["page"] for r in got] == list(range(1, 16))
 
 

@@ -44,7 +44,7 @@ CASES = [
 def test_fetch_request(spark, name, replies, n_calls, sleeps, outcome):
     transport, calls = scripted(replies)
     slept = []
-    rows = rest.fetch_request(ROW, transport, sleep=slept.append)
+    rows = list(rest.fetch_request(ROW, transport, sleep=slept.append))
     assert len(calls) == n_calls and len(rows) == n_calls
     assert slept == sleeps
     assert [r["attempt"] for r in rows] == list(range(1, n_calls + 1))
@@ -55,7 +55,7 @@ def test_fetch_request(spark, name, replies, n_calls, sleeps, outcome):
 
 def test_full_page_then_short_page(spark):
     transport, calls = scripted([(200, body(3)), (200, body(1))])
-    rows = rest.fetch_request(ROW, transport, page_size=3, sleep=lambda s: None)
+    rows = list(rest.fetch_request(ROW, transport, page_size=3, sleep=lambda s: None))
     assert [r["page"] for r in rows] == [1, 2]
     assert calls[1].endswith("&page=2")
 
@@ -64,7 +64,7 @@ def test_connection_error_is_a_failed_attempt():
     def broken(_row, _url):
         raise ConnectionError("down")
 
-    rows = rest.fetch_request(ROW, broken, sleep=lambda s: None)
+    rows = list(rest.fetch_request(ROW, broken, sleep=lambda s: None))
     assert len(rows) == 4 and all(r["status"] is None for r in rows)
 
 
@@ -86,8 +86,8 @@ def test_fetch_on_executors_and_log(spark):
 
 def test_pause_after_every_third_request():
     slept = []
-    rows = rest.fetch_all([dict(ROW, locationId=i) for i in range(7)], lambda _r, _u: (200, body(1)),
-                          sleep=slept.append)
+    rows = list(rest.fetch_all([dict(ROW, locationId=i) for i in range(7)], lambda _r, _u: (200, body(1)),
+                               sleep=slept.append))
     assert len(rows) == 7
     assert slept == [1.0, 1.0, 1.0, 6.0, 1.0, 1.0, 1.0, 6.0, 1.0]
 
@@ -141,3 +141,24 @@ def test_refetch_until_complete_resumes(spark):
         spark, requests, folder, _recovers_in_second_round, max_rounds=3, sleep=lambda s: None).collect()}
     assert log[2].outcome == "ok" and log[2].rounds == 2 and log[2].n_records == 3 and log[2].attempts == 6
     assert log[2].rounds_run == 2
+
+
+def test_an_api_without_pages_is_asked_twice_at_most():
+    asked = []
+
+    def transport(_row, url):
+        asked.append(url)
+        return 200, body(3)
+
+    assert len(list(rest.fetch_request(ROW, transport, page_size=3, sleep=lambda s: None))) == len(asked) == 2
+
+
+def test_replies_are_handed_on_as_they_arrive():
+    asked = []
+
+    def transport(_row, url):
+        asked.append(url)
+        return 200, body(1)
+
+    replies = rest.fetch_all((dict(ROW, locationId=i) for i in range(1000)), transport, sleep=lambda s: None)
+    assert next(replies)["locationId"] == 0 and next(replies)["locationId"] == 1 and len(asked) == 2
