@@ -58,8 +58,14 @@ _AT, _DOT = "(?:at|arroba|arobase)", "(?:dot|punkt|punto|point)"
 _BRACKETED = re.compile(rf"\s*[\[({{<]\s*(?:(?P<at>{_AT}|@)|{_DOT}|\.)\s*[\])}}>]\s*", re.I)
 _NAME = r"[A-Za-z0-9_%+-]+"
 _SPOKEN_ADDRESS = re.compile(
-    rf"(?<![\w.]){_NAME}(?:(?:\.|\s+{_DOT}\s+){_NAME})*(?:\s+{_AT}\s+|@)[A-Za-z0-9-]+(?:(?:\.|\s+{_DOT}\s+)[A-Za-z0-9-]+)+", re.I)
+    rf"(?<![\w.%+-]){_NAME}(?:(?:\.|\s+{_DOT}\s+){_NAME})*(?:\s+{_AT}\s+|@)[A-Za-z0-9-]+(?:(?:\.|\s+{_DOT}\s+)[A-Za-z0-9-]+)+", re.I)
+_TOP_LEVEL = re.compile(r"[A-Za-z]{2,}$")
+#: Words that announce an address, in English, German, French and Spanish.
+CONTACT_WORDS = ("mail", "write", "contact", "reach", "address", "message", "schreib", "kontakt", "adresse", "erreich",
+                 "écri", "courriel", "joindre", "correo", "escrib", "escríb", "dirección", "contacto")
+_ANNOUNCED = re.compile(rf"(?:{'|'.join(CONTACT_WORDS)})\w*\W(?:[^.!?\n]{{0,24}}\W)?$", re.I)
 _SPOKEN_SIGN = re.compile(rf"\s+(?:(?P<at>{_AT})|{_DOT})\s+", re.I)
+_SAID_DOT = re.compile(r"\sdot\s", re.I)
 # The linear-time matcher knows only ASCII blanks by \s, and no dotless or dotted i as forms of i.
 _BLANK = r"[\s\x0B\x1C-\x1F\x{85}\pZ]"
 _BETWEEN = rf"(?:{_BLANK}|[,-]){{1,2}}"
@@ -160,7 +166,16 @@ def _spoken_digits(m: re.Match) -> str | None:
     return "".join(DIGIT_WORDS.get(t) or _SIGNS.get(t, t) for t in tokens)
 
 
-def _spoken_address(m: re.Match) -> str:
+def _spoken_address(m: re.Match) -> str | None:
+    """The address with its signs, unless it reads as ordinary text ("the docs at python.org").
+
+    Only "dot" gives an address away by itself.  A plain dot or a word such as "point" after a spoken
+    "at" counts if a contact word stands shortly before.
+    """
+    if not _TOP_LEVEL.search(m[0]):
+        return None
+    if "@" not in m[0] and not _SAID_DOT.search(m[0]) and not _ANNOUNCED.search(m.string[max(0, m.start() - 48):m.start()]):
+        return None
     return _SPOKEN_SIGN.sub(lambda s: "@" if s["at"] else ".", m[0])
 
 
