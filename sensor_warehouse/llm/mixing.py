@@ -105,9 +105,10 @@ def _finish_of_budget(offered: DataFrame, budget: float) -> float:
 
 def take_copies(docs: DataFrame, mixed: DataFrame) -> DataFrame:
     """The rows of ``docs``, each as often as the mix takes it."""
-    copies = mixed.where("copies > 0").select(F.col("doc_id").alias("_id"), F.col("copies").alias("_copies"))
-    return (docs.join(copies, F.col("doc_id").eqNullSafe(F.col("_id")))
-            .withColumn("_copy", F.explode(F.expr("sequence(1, _copies)"))).select(docs.columns))
+    taken = mixed.where("copies > 0").select("doc_id", F.col("copies").cast("int")).alias("taken")
+    joined = docs.alias("docs").join(taken, F.col("docs.doc_id").eqNullSafe(F.col("taken.doc_id")))
+    # Whole rows are repeated, so no column of theirs can meet one of the mix.
+    return joined.select(F.explode(F.array_repeat(F.struct("docs.*"), F.col("taken.copies"))).alias("row")).select("row.*")
 
 
 def mixture(spark, tables: str) -> DataFrame:

@@ -33,12 +33,17 @@ def size_class(size: Column) -> Column:
 def plan_shards(counts: dict[int, int], shards: int | None = None, capacity: int | None = None) -> np.ndarray:
     """Best-fit decreasing over counts per size.
 
-    With ``shards``, that many of equal capacity are filled, and what fits nowhere goes where most
-    room is left.  With ``capacity``, shards are opened as needed, as few as the method finds.
+    With ``shards``, that many of equal capacity are filled; what is larger gets a shard to itself,
+    and what else fits nowhere goes where most room is left.  With ``capacity``, shards are opened as needed, as few as the method finds.
     Returns runs, one per row: size, first rank, shard.
     """
     if shards:
-        capacity = -(-sum(size * n for size, n in counts.items()) // shards)
+        total, others = sum(size * n for size, n in counts.items()), shards
+        largest = (size for size in sorted(counts, reverse=True) for _ in range(min(counts[size], shards)))
+        # What is larger than an equal share gets a shard to itself; the others share the rest.
+        while others > 1 and (size := next(largest, 0)) * others > total:
+            total, others = total - size, others - 1
+        capacity = -(-total // others)
     room = [(capacity, i) for i in range(shards or 0)]  # kept sorted: a search finds the tightest shard
     opened, runs = shards or 0, []
     for size in sorted(counts, reverse=True):
@@ -65,7 +70,7 @@ def sharded(docs: DataFrame, shards: int | None = SHARDS, capacity: int | None =
 
     Returns ``doc_id``, ``size`` (UTF-8 bytes and 8 for the row), ``text_crc32``, ``shard`` and
     ``slot``, the document's place in its shard.  Null and empty texts form one group.  A group
-    larger than a shard still stays whole, so its shard is then larger than the others.
+    larger than an equal share stays whole in a shard of its own; the other shards share the rest.
     """
     text = F.coalesce("text", F.lit(""))
     sized = stored(docs.select("doc_id", (F.octet_length(text) + ROW_BYTES).cast("long").alias("size"),

@@ -38,6 +38,8 @@ def integer_vectors(vectors: DataFrame, scale: int = SCALE) -> DataFrame:
 def summaries(rows: np.ndarray, segments: int) -> np.ndarray:
     """Means and deviations of the segments, scaled so that a dot product of two summaries is at
     least the dot product of their vectors."""
+    if not rows.shape[1]:
+        return np.zeros((len(rows), 2))
     parts = []
     for segment in np.array_split(rows.astype(np.float64), min(segments, max(1, rows.shape[1])), axis=1):
         root = np.sqrt(segment.shape[1])
