@@ -3,6 +3,9 @@
 Every stage takes ``(spark, docs, tables)`` and returns the documents that go on, in the columns of
 ``documents``; the last returns the packed pieces.  ``run`` stores the result of each stage, so a
 lost executor costs a re-read and not the stages before.
+
+Documents may have more columns, of any name; they pass through all stages but the last.  An empty
+table, null and empty texts and repeated rows are handled as each operator states.
 """
 
 from __future__ import annotations
@@ -20,8 +23,7 @@ from sensor_warehouse.sources.tables import read_table
 
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    rejected = rejected.select(F.col("doc_id").alias("_rejected"))
-    return docs.join(rejected, F.col("doc_id") == F.col("_rejected"), "left_anti")
+    return docs.alias("docs").join(rejected.select("doc_id").alias("rejected"), F.col("docs.doc_id") == F.col("rejected.doc_id"), "left_anti")
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
