@@ -9,6 +9,8 @@ long strings, where the tests are sharp, than for short ones.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -38,6 +40,10 @@ LENGTHS = ((20, 0.2), (32, 0.1), (64, 0.05), (128, 0.01))
 STEPS, LAST = 20, 400
 
 
+#: Matches gathered in one list.
+LIST = 256
+
+
 def spans(text: Column, pattern: str, kind: str, kept=None) -> Column:
     """All matches of ``pattern`` as ``start``, ``kind``, ``end``, ``found``, in code points.
 
@@ -45,8 +51,11 @@ def spans(text: Column, pattern: str, kind: str, kept=None) -> Column:
     match; one that fails still uses up its characters.
     """
     pairs = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("found"))
-    empty = F.array().cast("array<struct<start:long,kind:int,end:long,found:string>>")
-    start = F.struct(F.lit(0).cast("long").alias("at"), empty.alias("out"))
+    # Appending copies a list, so matches are gathered in short lists that are joined at the end.
+    lists = once(pairs, lambda p: F.transform(F.sequence(F.lit(0), F.floor((F.size(p) - 1) / LIST).cast("int")),
+                                              lambda i: F.slice(p, i * LIST + 1, LIST)))
+    span_list = "array<struct<start:long,kind:int,end:long,found:string>>"
+    empty = F.array().cast(span_list)
 
     def step(state: Column, pair: Column) -> Column:
         begin = state["at"] + F.length(pair["gap"])
@@ -55,7 +64,17 @@ def spans(text: Column, pattern: str, kind: str, kept=None) -> Column:
         good = pair["found"].isNotNull() & (kept(pair["found"]) if kept else F.lit(True))
         return F.struct(end.alias("at"), F.when(good, F.array_append(state["out"], span)).otherwise(state["out"]).alias("out"))
 
-    return F.when(text.rlike(pattern), F.aggregate(pairs, start, step, lambda state: state["out"])).otherwise(empty)
+    def add(state: Column, part: Column) -> Column:
+        own = F.aggregate(part, F.struct(state["at"].alias("at"), empty.alias("out")), step)
+        return once(own, lambda o: F.struct(o["at"].alias("at"), F.array_append(state["out"], o["out"]).alias("out")))
+
+    start = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast(f"array<{span_list}>").alias("out"))
+    return F.when(text.rlike(pattern), F.aggregate(lists, start, add, lambda state: F.flatten(state["out"]))).otherwise(empty)
+
+
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value worked out a single time, however often it is used."""
+    return F.element_at(F.transform(F.array(value), use), 1)
 
 
 def upper_tail(z: Column) -> Column:
