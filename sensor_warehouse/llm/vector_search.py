@@ -22,6 +22,8 @@ SCALE = 1024
 RESOLUTIONS = (4, 16)
 #: Rows of the two sides that one task holds at once, and candidates compared in one step.
 QUERY_BLOCK, CANDIDATE_BLOCK, STEP = 16_384, 65_536, 2_048
+#: Components of all pairs that are compared in one step.
+COMPONENTS = 2 ** 26
 
 
 def integer_vectors(vectors: DataFrame, scale: int = SCALE) -> DataFrame:
@@ -47,44 +49,68 @@ def summaries(rows: np.ndarray, segments: int) -> np.ndarray:
     return np.stack(parts, axis=1)
 
 
+def steps(rows: int, first: int = 64):
+    """Slices of ``rows`` candidates: few at first, to get a lower limit for the scores early, then up to ``STEP``."""
+    at, size = 0, first
+    while at < rows:
+        yield slice(at, at + size)
+        at, size = at + size, min(2 * size, STEP)
+
+
+def pair_products(left: np.ndarray, right: np.ndarray, q: np.ndarray, c: np.ndarray) -> np.ndarray:
+    """Inner products of the pairs ``left[q], right[c]``; many pairs share one matrix product."""
+    if 16 * len(q) > len(left) * len(right):
+        return (left @ right.T)[q, c]
+    return np.einsum("ij,ij->i", left[q], right[c])
+
+
+def best_of(q: np.ndarray, ids: np.ndarray, score: np.ndarray, top: int, repeated: bool):
+    """The ``top`` highest scores of each query, ties to the smaller id, and their places from 0."""
+    if repeated:
+        order = np.lexsort((-score, ids, q))
+        q, ids, score = q[order], ids[order], score[order]
+        first = np.append(True, (q[1:] != q[:-1]) | (ids[1:] != ids[:-1]))[:len(q)]
+        q, ids, score = q[first], ids[first], score[first]
+    order = np.lexsort((ids, -score, q))
+    q, ids, score = q[order], ids[order], score[order]
+    place = np.arange(len(q)) - np.searchsorted(q, q)
+    return tuple(x[place < top] for x in (q, ids, score, place))
+
+
 def block_top(queries: np.ndarray, query_ids: np.ndarray, rows: np.ndarray, ids: np.ndarray, top: int = TOP):
     """Best ``top`` ids of one block for each query: query index, row id, score.
 
-    Of rows that share an id only the best takes a place.
+    Of rows that share an id only the best takes a place.  Queries are taken in slabs, so that
+    the pairs compared at once need bounded memory, however large the block is.
     """
-    exact = float(np.abs(queries).max(initial=0)) * float(np.abs(rows).max(initial=0)) * max(1, rows.shape[1]) < 2 ** 53
+    width = max(1, rows.shape[1])
+    exact = float(np.abs(queries).max(initial=0)) * float(np.abs(rows).max(initial=0)) * width < 2 ** 53
     kind = np.float64 if exact else np.int64
-    left, right = queries.astype(kind), rows.astype(kind)
-    levels = [(summaries(queries, s), summaries(rows, s)) for s in RESOLUTIONS]
-    best = [(np.zeros(0, np.int64), np.zeros(0, np.int64))] * len(queries)
-    floor = np.full(len(queries), -np.inf)
+    right, described = rows.astype(kind), [summaries(rows, s) for s in RESOLUTIONS]
+    longest = np.sqrt(np.square(rows, dtype=np.float64).sum(axis=1).max(initial=0))
     repeated = len(np.unique(ids)) < len(ids)
-    for at in range(0, len(rows), STEP):
-        part = slice(at, at + STEP)
-        (coarse, candidates), *finer = levels
-        bound = coarse @ candidates[part].T
-        slack = 1e-9 * np.abs(bound) + 1e-3
-        q, c = np.nonzero((bound + slack >= floor[:, None]) & (query_ids[:, None] != ids[None, part]))
-        for a, b in finer:
-            bound = np.einsum("ij,ij->i", a[q], b[at + c])
-            keep = bound + 1e-9 * np.abs(bound) + 1e-3 >= floor[q]
-            q, c = q[keep], c[keep]
-        score = np.einsum("ij,ij->i", left[q], right[at + c]).astype(np.int64)
-        keep = score >= floor[q]
-        q, c, score = q[keep], ids[at + c[keep]], score[keep]
-        bounds = np.searchsorted(q, np.arange(len(queries) + 1))
-        for i in np.flatnonzero(np.diff(bounds)):
-            new = slice(bounds[i], bounds[i + 1])
-            found, scores = np.append(best[i][0], c[new]), np.append(best[i][1], score[new])
-            order = np.lexsort((found, -scores))
-            if repeated:
-                order = order[np.sort(np.unique(found[order], return_index=True)[1])]
-            order = order[:top]
-            best[i] = found[order], scores[order]
-            if len(order) == top:
-                floor[i] = scores[order[-1]]
-    return np.repeat(np.arange(len(queries)), [len(b[0]) for b in best]), np.concatenate(
-        [b[0] for b in best]), np.concatenate([b[1] for b in best])
+    slab = min(1_024, max(1, COMPONENTS // (STEP * width)))
+    found = []
+    for start in range(0, len(queries), slab):
+        asked, own = queries[start:start + slab], query_ids[start:start + slab, None]
+        left, levels = asked.astype(kind), [(summaries(asked, s), d) for s, d in zip(RESOLUTIONS, described)]
+        # Bounds are rounded, so a pair may fall short of the limit by this much.
+        slack = 1e-9 * longest * np.sqrt(np.square(asked, dtype=np.float64).sum(axis=1)) + 1e-3
+        limit = np.full(len(asked), -np.inf)
+        best = (np.zeros(0, np.int64),) * 3
+        for part in steps(len(rows)):
+            likely = own != ids[None, part]
+            for a, b in levels:
+                likely &= a @ b[part].T >= (limit - slack)[:, None]
+            q, c = np.nonzero(likely)
+            score = pair_products(left, right[part], q, c).astype(np.int64)
+            keep = score >= limit[q]
+            new = q[keep], ids[part][c[keep]], score[keep]
+            *best, place = best_of(*[np.append(x, y) for x, y in zip(best, new)], top, repeated)
+            last = place == top - 1
+            limit[best[0][last]] = best[2][last]
+        found.append((best[0] + start, *best[1:]))
+    return tuple(np.concatenate(x) for x in zip(*found)) if found else (np.zeros(0, np.int64),) * 3
 
 
 def top_products(vectors: DataFrame, is_query: Column, top: int = TOP) -> DataFrame:
