@@ -23,6 +23,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
@@ -44,6 +45,13 @@ FETCHED = T.StructType([
     T.StructField("waited_seconds", T.DoubleType()),
 ])
 
+#: The same columns as the tasks hand them on.
+REPLY = pa.schema([
+    ("response_id", pa.int64()), ("locationId", pa.int64()), ("parameter", pa.string()), ("ingest_date", pa.date32()),
+    ("page", pa.int32()), ("attempt", pa.int32()), ("status", pa.int32()), ("fetched_at", pa.timestamp("us", tz="UTC")),
+    ("url", pa.string()), ("body", pa.string()), ("waited_seconds", pa.float64()),
+])
+
 Transport = Callable[[dict, str], tuple[int | None, str | None]]
 
 
@@ -139,13 +147,12 @@ def fetch(requests: DataFrame, transport_factory: Callable[[], Transport] = http
     group_size = int(options.pop("group_size", 3))
     group_pause = float(options.pop("group_pause", 6.0))
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         transport = transport_factory()
-        records = (record for batch in batches for record in batch.to_dict("records"))
+        # One request at a time becomes Python objects, as its columns can be large.
+        records = (batch.slice(i, 1).to_pylist()[0] for batch in batches for i in range(batch.num_rows))
         # Each reply is handed on at once, so a task holds one at a time.
         for reply in fetch_all(records, transport, group_size, group_pause, **options):
-            frame = pd.DataFrame([reply], columns=FETCHED.fieldNames())
-            yield frame.astype({"response_id": "Int64", "locationId": "Int64", "page": "Int32",
-                                "attempt": "Int32", "status": "Int32"})
+            yield pa.RecordBatch.from_pylist([reply], schema=REPLY)
 
-    return requests.repartition(partitions).mapInPandas(run, FETCHED)
+    return requests.repartition(partitions).mapInArrow(run, FETCHED)
