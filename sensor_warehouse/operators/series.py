@@ -79,10 +79,11 @@ def top_stations_daily(facts: DataFrame, parameter: str = "pm25", places: int =
 def series_completeness(facts: DataFrame) -> DataFrame:
     """Per series and UTC day: distinct readings and how many of 24 hours hold a value."""
     d = fx.distinct_facts(facts).withColumn("day", utc_day("utc"))
-    hour_with_value = F.when(F.col("value").isNotNull(), utc_hour("utc"))
+    # One bit for each hour of the day.
+    hour_with_value = F.when(F.col("value").isNotNull(), F.call_function("shiftleft", F.lit(1), F.hour("utc")))
     out = d.groupBy("locationId", "parameter", "day").agg(
         F.count(F.lit(1)).alias("n_readings"),
-        F.count_distinct(hour_with_value).cast("int").alias("hours_covered"))
+        F.coalesce(F.bit_count(F.bit_or(hour_with_value)), F.lit(0)).cast("int").alias("hours_covered"))
     return out.withColumn("completeness", F.col("hours_covered") / F.lit(24.0))
 
 
