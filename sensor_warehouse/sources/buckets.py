@@ -18,7 +18,7 @@ from sensor_warehouse.schemas import FACT_COLUMNS
 
 
 def write_buckets(facts: DataFrame, name: str, folder: str, buckets: int = 8) -> DataFrame:
-    """Store distinct valid ``facts`` as the table ``name`` and return it; what it held is replaced.
+    """Store each of the valid ``facts`` once as the table ``name`` and return it; what it held is replaced.
 
     Each call writes a new version below ``folder`` and then points the view ``name`` to it, so
     readers always see one whole version.  Earlier versions stay until they are dropped.  Choose
@@ -28,7 +28,9 @@ def write_buckets(facts: DataFrame, name: str, folder: str, buckets: int = 8) ->
     version = f"{name}_{uuid.uuid4().hex[:12]}"
     rows = facts.select(*FACT_COLUMNS, utc_day("utc").alias("utc_date"))
     # A task holds one bucket of one day, so a station with many rows is written by many tasks.
-    dealt = rows.repartition("utc_date", F.pmod(F.hash("locationId"), F.lit(buckets)))
+    # Repeated facts meet there too, so the rows move only once.
+    dealt = (rows.withColumn("_bucket", F.pmod(F.hash("locationId"), F.lit(buckets)))
+             .repartition("utc_date", "_bucket").distinct().drop("_bucket"))
     (dealt.write.format("orc").partitionBy("utc_date").bucketBy(buckets, "locationId").sortBy("locationId", "parameter", "utc")
      .option("path", f"{folder}/{version}").saveAsTable(version))
     spark.sql(f"CREATE OR REPLACE VIEW `{name}` AS SELECT * FROM `{version}`")
