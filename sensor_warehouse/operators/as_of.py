@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from sensor_warehouse.functions.timeparse import parse_instant, utc_day
 from sensor_warehouse.operators.facts import parse_stored, valid
+from sensor_warehouse.operators.sizing import tasks_for
 
 
 def _records(measurements: DataFrame) -> DataFrame:
@@ -46,6 +47,7 @@ def star_join_as_of(readings: DataFrame, measurements: DataFrame) -> DataFrame:
     rows = valid(parse_stored(readings)).unionByName(_records(measurements), allowMissingColumns=True)
     rows = rows.withColumn("day", utc_day("utc"))
     known = rows.unionByName(_at_day_start(rows), allowMissingColumns=True)
+    known = known.repartition(tasks_for(rows), "locationId", "day")
     # Rows without a time sort first; rows of one instant see each other.
     of_station = Window.partitionBy("locationId", "day").orderBy("utc")
     of_series = Window.partitionBy("locationId", "day", "parameter").orderBy("utc")
