@@ -1,8 +1,9 @@
 """Byte-level BPE: texts to token ids and back, by DuckDB queries inside each Spark partition.
 
 A text is split into words by the vocabulary's pattern.  A word that is no token itself starts as
-its bytes, one row each.  A recursive query joins neighbouring rows with the table of merges and
-contracts each word's leftmost pair of least rank, until no pair of any word can be merged.
+its bytes.  A recursive query joins neighbouring tokens with the table of merges and contracts each
+word's leftmost pair of least rank, until no pair of any word can be merged.  Short words are strings
+with a character for each token, long ones have a row for each token.
 Ordered aggregations put the ids of a text together, and the bytes of its ids again.
 
 Nothing is shuffled.  A worker handles a few megabytes of text at a time, one text never cut, and
@@ -14,6 +15,7 @@ from __future__ import annotations
 import base64
 import os
 from functools import cache
+from itertools import chain
 
 import duckdb
 import numpy as np
@@ -34,6 +36,10 @@ SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?{letter}+| ?{number}+| ?{other}+|\s+(?!\S)|\
 REMEMBERED = 500_000
 #: Bytes of text handled at a time.
 RUN = 2 << 20
+#: Bytes of the longest word kept as a string; its places fit into 7 bits.
+SHORT = 64
+#: Character of the token 0.
+FIRST = 0x10000
 
 MERGES = """
 CREATE TABLE merges AS
@@ -43,6 +49,32 @@ JOIN vocabulary a ON a.token = whole.token[:cut]
 JOIN vocabulary b ON b.token = whole.token[cut + 1:]
 """
 
+# ``place`` is added to ``key``, so that the least key is the leftmost pair of least rank.  Bit 7 marks
+# tokens that two unlike pairs sharing a token can both make, as in a-aa-a: they are made one at a time.
+PAIRS = f"""
+CREATE TABLE pairs AS
+SELECT chr({FIRST} + first) || chr({FIRST} + second) AS pair, id::BIGINT << 8 | CASE WHEN id IN (
+  SELECT a.id FROM merges a JOIN merges b ON a.id = b.id AND a.second = b.first
+  WHERE a.first <> b.first OR a.second <> b.second) THEN 128 ELSE 0 END AS key
+FROM merges
+"""
+
+CONTRACT_SHORT = f"""
+WITH RECURSIVE state(word, tokens) AS (
+  SELECT word, tokens FROM short
+  UNION ALL
+  SELECT word, CASE WHEN least & 128 = 0 THEN replace(tokens, substr(tokens, place, 2), made)
+                    ELSE substr(tokens, 1, place - 1) || made || substr(tokens, place + 2) END
+  FROM (SELECT word, tokens, least, (least & 127)::INTEGER AS place, chr({FIRST} + (least >> 8)::INTEGER) AS made
+        FROM (SELECT word, any_value(tokens) AS tokens, min(key + place) AS least
+              FROM (SELECT word, tokens, place, substr(tokens, place, 2) AS pair
+                    FROM (SELECT word, tokens, unnest(range(1, length(tokens))) AS place FROM state))
+              JOIN pairs USING (pair) GROUP BY word)))
+INSERT INTO words
+SELECT word, list_transform(range(1, length(tokens) + 1), lambda place: unicode(substr(tokens, place, 1)) - {FIRST})
+FROM (SELECT word, arg_min(tokens, length(tokens)) AS tokens FROM state GROUP BY word)
+"""
+
 # A contracted pair leaves its new id on the first row and null on the second.  Equal pairs of one
 # word are contracted together, every other one where they overlap: a merge never makes a pair of
 # lower rank possible, so one at a time would take them in turn.
@@ -119,10 +151,12 @@ class Vocabulary:
         self._run("CREATE TABLE vocabulary AS SELECT id, hex(token) AS token FROM given", given=pa.table(
             {"token": pa.array(ranks, pa.binary()), "id": pa.array(ranks.values(), pa.int32())}))
         self._run(MERGES)
+        self._run(PAIRS)
         self._run("CREATE TABLE words (word INTEGER, ids INTEGER[])")
         self.ranks = ranks
         self.split = Splitter()
         self.byte_ids = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
+        self.byte_tokens = {b: chr(FIRST + i) for b, i in enumerate(self.byte_ids.tolist())}
         self.numbers: dict[str, int] = {}
 
     def _run(self, sql: str, **tables: pa.Table) -> None:
@@ -156,12 +190,19 @@ class Vocabulary:
         whole = np.array([i is not None for i in ids], bool)
         self._run("INSERT INTO words SELECT word, [id] FROM whole", whole=pa.table(
             {"word": numbers[whole], "id": pa.array([i for i in ids if i is not None], pa.int32())}))
-        parts = [word for word, i in zip(spelled, ids, strict=True) if i is None]
-        lengths = np.array([len(word) for word in parts], np.int64)
+        short = np.array([len(word) <= SHORT for word in spelled], bool) & ~whole
+        self._run(CONTRACT_SHORT, short=pa.table({"word": numbers[short], "tokens": pa.array(
+            [spelled[i].decode("latin-1").translate(self.byte_tokens) for i in np.flatnonzero(short)], pa.string())}))
+        long = ~whole & ~short
+        if long.any():
+            self._learn_long(numbers[long], [spelled[i] for i in np.flatnonzero(long)])
+
+    def _learn_long(self, numbers: np.ndarray, spelled: list[bytes]) -> None:
+        lengths = np.array([len(word) for word in spelled], np.int64)
         starts = np.cumsum(lengths) - lengths
-        letters = np.frombuffer(b"".join(parts), np.uint8)
+        letters = np.frombuffer(b"".join(spelled), np.uint8)
         self._run(CONTRACT, spelled=pa.table({
-            "word": np.repeat(numbers[~whole], lengths),
+            "word": np.repeat(numbers, lengths),
             "pos": (np.arange(len(letters)) - np.repeat(starts, lengths)).astype(np.int32),
             "id": self.byte_ids[letters]}))
 
@@ -169,7 +210,7 @@ class Vocabulary:
         """Token ids of each text."""
         split = [self.split(text) for text in texts]
         self._learn(set().union(*split))
-        word = np.fromiter((self.numbers[w] for words in split for w in words), np.int32)
+        word = np.fromiter(map(self.numbers.__getitem__, chain.from_iterable(split)), np.int32)
         return self._select(ENCODE, "ids", len(texts), pa.array([[]], pa.list_(pa.int32())), occurrences=pa.table({
             "text": np.repeat(np.arange(len(texts), dtype=np.int32), [len(words) for words in split]),
             "place": np.arange(len(word), dtype=np.int32), "word": word}))

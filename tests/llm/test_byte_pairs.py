@@ -58,3 +58,14 @@ def test_forgotten_words_are_learnt_again(monkeypatch, library):
     tokens = byte_pairs.Vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], byte_pairs.VOCABULARY))
     for text in random_texts()[:40]:
         assert tokens.encode([text, text])[1].as_py() == library.encode_ordinary(text)
+
+
+def test_short_words_are_contracted_as_strings(library):
+    tokens = byte_pairs.Vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], byte_pairs.VOCABULARY))
+    rng = random.Random(7)
+    words = ["".join(rng.choices(letters, k=k)) for letters in ("a", "ab", "=-", "aeinrst", "éüñ", "中文", "🙂👩")
+             for k in (*range(1, 20), 31, 32, 63, 64, 65, 130)]
+    taken = []
+    learn_long, tokens._learn_long = tokens._learn_long, lambda numbers, spelled: (taken.extend(spelled), learn_long(numbers, spelled))
+    assert tokens.encode(words).to_pylist() == [library.encode_ordinary(word) for word in words]
+    assert taken and min(map(len, taken)) > byte_pairs.SHORT
